@@ -10,8 +10,6 @@ within N/(capacity+1) below the true count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,23 +36,25 @@ def approx_quantiles(values: DataFrame, column: str, probabilities, accuracy: in
     )
 
 
-def _reduce(counters: pd.Series, capacity: int) -> pd.Series:
-    """Keeps at most ``capacity`` counters by subtracting the (capacity+1)-th largest."""
-    if len(counters) <= capacity:
-        return counters
-    cut = counters.nlargest(capacity + 1).iloc[-1]
-    kept = counters[counters > cut] - cut
-    return kept
+def misra_gries_partition(key: str, capacity: int):
+    """A ``mapInPandas`` function folding a task's keys into a Misra-Gries summary.
 
+    The function only needs pandas on the executors: everything else it uses is
+    defined inside it.
+    """
 
-def misra_gries_partition(key: str, capacity: int):
-    """A ``mapInPandas`` function folding a task's keys into a Misra-Gries summary."""
+    def fold(batches):
+        def reduce(counters):
+            # Keep at most ``capacity`` counters by subtracting the (capacity+1)-th largest.
+            if len(counters) <= capacity:
+                return counters
+            cut = counters.nlargest(capacity + 1).iloc[-1]
+            return counters[counters > cut] - cut
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         for batch in batches:
             counts = batch[key].value_counts(dropna=True).astype("int64")
-            counters = _reduce(counters.add(counts, fill_value=0).astype("int64"), capacity)
+            counters = reduce(counters.add(counts, fill_value=0).astype("int64"))
         yield pd.DataFrame({key: counters.index.astype("int64"), "n_est": counters.values.astype("int64")})
 
     return fold

@@ -194,3 +194,5 @@ QUALIFY rank <= 100
 """
 
 RANKED_COUNTS_TEXT_ROUNDTRIP_SQL = TOP_ITEMS_SALE_DAY_SQL
+
+STREAMED_ITEM_ENGAGEMENT_SQL = ITEM_ENGAGEMENT_COUNTS_SQL + " HAVING item_id IS NOT NULL"
