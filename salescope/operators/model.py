@@ -120,6 +120,34 @@ def score_pairs(model: PipelineModel, df: DataFrame, preset: str = "core") -> Da
     )
 
 
+def score_lines(model: PipelineModel, features: DataFrame, preset: str = "core") -> DataFrame:
+    """One score per template line, whatever the number of profile rows of its user.
+
+    A user with conflicting profile rows has several feature rows per line; their
+    class probabilities are averaged (they are equal unless the preset uses the
+    profile), and the predicted class is the more probable one.
+    """
+    scored = score_pairs(model, features, preset)
+    per_line = scored.groupBy("line_no", "user_id", "merchant_id").agg(
+        F.avg("prob_0").alias("prob_0"), F.avg("prob").alias("prob")
+    )
+    return per_line.withColumn("prediction", (F.col("prob") > F.col("prob_0")).cast("int"))
+
+
+def score_validation(model: PipelineModel, features: DataFrame, rows: DataFrame, preset: str = "core") -> DataFrame:
+    """One score per validation row of the labelled pairs (repeated rows kept).
+
+    Feature rows are scored, averaged per pair, and joined back to the labelled
+    rows, so a pair's repeated rows get equal probabilities.
+    """
+    scored = score_pairs(model, features, preset)
+    per_pair = scored.groupBy("user_id", "merchant_id").agg(F.avg("prob_0").alias("prob_0"), F.avg("prob").alias("prob"))
+    return rows.select("user_id", "merchant_id", "label").join(per_pair, ["user_id", "merchant_id"], "left").select(
+        "user_id", "merchant_id", "label", "prob",
+        (F.col("prob") > F.col("prob_0")).cast("int").alias("prediction"),
+    )
+
+
 def feature_importances(model: PipelineModel, preset: str = "core") -> list[tuple[int, str, float]]:
     """(position, feature, importance) of a fitted forest, positions from 1."""
     forest = model.stages[-1]

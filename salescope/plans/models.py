@@ -30,6 +30,7 @@ class FittedRun:
     model: PipelineModel
     train: DataFrame
     valid: DataFrame
+    valid_rows: DataFrame
     test: DataFrame
     preset: str
 
@@ -45,18 +46,21 @@ def fit_run(spark: SparkSession, data_dir: str, classifier: str = "forest", pres
     make = ml.CLASSIFIERS[classifier]
     estimator = make(seed=seed) if classifier == "forest" else make()
     fitted = ml.fit(train, estimator, preset)
-    return FittedRun(folder, fitted, train, valid, build.test_features(), preset)
+    valid_rows = ml.with_split(tables.train_pairs(spark, data_dir), seed=seed).where(F.col("split") == "valid")
+    return FittedRun(folder, fitted, train, valid, valid_rows, build.test_features(), preset)
 
 
 def _test_scores(run: FittedRun) -> DataFrame:
-    scored = ml.score_pairs(run.model, run.test, run.preset)
-    return scored.select("line_no", "user_id", "merchant_id", "prob")
+    return ml.score_lines(run.model, run.test, run.preset).select("line_no", "user_id", "merchant_id", "prob")
+
+
+def _validation(run: FittedRun) -> DataFrame:
+    return ml.score_validation(run.model, run.valid, run.valid_rows, run.preset)
 
 
 def _report(spark: SparkSession, run: FittedRun) -> None:
     """Writes the validation accuracy and (for a forest) the feature importances."""
-    scored = ml.score_pairs(run.model, run.valid, run.preset)
-    ml.accuracy(scored).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{run.folder}/accuracy")
+    ml.accuracy(_validation(run)).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{run.folder}/accuracy")
     if hasattr(run.model.stages[-1], "featureImportances"):
         importances_frame(spark, run).coalesce(1).write.mode("overwrite").option("header", True).csv(
             f"{run.folder}/importances"
@@ -97,7 +101,7 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 def validation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows and the share whose predicted class equals the label."""
     run = fit_run(spark, data_dir, job="validation_accuracy")
-    return materialize(ml.accuracy(ml.score_pairs(run.model, run.valid)), f"{run.folder}/accuracy")
+    return materialize(ml.accuracy(_validation(run)), f"{run.folder}/accuracy")
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,16 +113,13 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def positive_class_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows with their label, probability of label 1 and predicted class."""
     run = fit_run(spark, data_dir, job="positive_class_probability")
-    scored = ml.score_pairs(run.model, run.valid)
-    return materialize(
-        scored.select("user_id", "merchant_id", "label", "prob", "prediction"), f"{run.folder}/validation"
-    )
+    return materialize(_validation(run), f"{run.folder}/validation")
 
 
 def test_probability_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both class probabilities and the predicted class for every template line."""
     run = fit_run(spark, data_dir, job="test_probability_vectors")
-    scored = ml.score_pairs(run.model, run.test)
+    scored = ml.score_lines(run.model, run.test)
     out = scored.select(
         "line_no", "user_id", "merchant_id", F.col("prob_0"), F.col("prob").alias("prob_1"), "prediction"
     )
@@ -134,12 +135,13 @@ def model_comparison(spark: SparkSession, data_dir: str, seed: int = ml.DEFAULT_
     train, valid = ml.split_train_valid(build.train_features(), seed=seed)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    valid_rows = ml.with_split(tables.train_pairs(spark, data_dir), seed=seed).where(F.col("split") == "valid")
     rows = []
     for name, make in ml.CLASSIFIERS.items():
         for preset in ml.PRESETS:
             estimator = make(seed=seed) if name == "forest" else make()
             fitted = ml.fit(train, estimator, preset)
-            acc = ml.accuracy(ml.score_pairs(fitted, valid, preset)).first()
+            acc = ml.accuracy(ml.score_validation(fitted, valid, valid_rows, preset)).first()
             rows.append((name, preset, int(acc["n_valid"]), float(acc["accuracy"] or 0.0)))
     train.unpersist()
     valid.unpersist()
