@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from salescope.functions import codes
 from salescope.functions.parsing import clean_id_line, parse_long
 
-# Largest id list that is shipped whole to every executor (8 bytes an id: 80 MB).
-DEFAULT_BROADCAST_ROWS = 10_000_000
+# Largest id list that is shipped whole to every executor (8 bytes an id: 16 MB raw).
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def non_young_users(info: DataFrame, young=codes.YOUNG_AGE_CODES) -> DataFrame:

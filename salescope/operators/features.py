@@ -19,7 +19,7 @@ from salescope.sources.schemas import ACTION_FEATURES, COUNT_FEATURES
 PAIR_KEYS = ["user_id", "merchant_id"]
 
 # Largest pair set that is shipped to every executor to trim the log before grouping.
-DEFAULT_PAIR_BROADCAST_ROWS = 2_000_000
+DEFAULT_PAIR_BROADCAST_ROWS = 1_000_000
 
 
 def pair_log_count():

@@ -90,10 +90,14 @@ def rank_excluding(
 ) -> DataFrame:
     """Top ``k`` keys by the rows of users not in ``excluded`` (repeats count).
 
-    The rows are pre-aggregated per (user, key) before the anti-join, then summed
-    per key, so neither hot users nor hot keys concentrate raw rows in one task.
+    The rows are pre-aggregated per (user, key), matched to the excluded users, and
+    the unmatched counts summed per key: neither a hot user nor a hot key brings its
+    raw rows into one task. The match is a left join with a marker rather than an
+    anti-join, because the optimizer would move an anti-join on a grouping column
+    below the aggregation and shuffle the raw rows for it.
     """
     per_user = user_key_counts(rows, key)
-    kept = per_user.join(excluded.select("user_id"), "user_id", "left_anti")
+    marked = excluded.select("user_id").withColumn("_excluded", F.lit(True))
+    kept = per_user.join(marked, "user_id", "left").where(F.col("_excluded").isNull())
     counts = kept.groupBy(key).agg(F.sum("n").alias("n"))
     return top_k(counts, key, k)

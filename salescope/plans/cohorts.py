@@ -31,7 +31,7 @@ def load_exclusion_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def young_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row, repeats kept, except those of users on the exclusion list."""
     ids = cohorts.exclusion_ids(tables.excluded_users(spark, data_dir))
-    return cohorts.exclude_users(tables.user_log(spark, data_dir), ids)
+    return cohorts.exclude_users_broadcast(tables.user_log(spark, data_dir), ids)
 
 
 def exclusion_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
