@@ -43,6 +43,11 @@ def profiles_minus_non_buyers(info: DataFrame, log: DataFrame, day: str = codes.
     return info.join(sale_day_non_buyers(log, day), "user_id", "left_anti")
 
 
+def segment_count(df: DataFrame, predicate, name: str = "n") -> DataFrame:
+    """Rows matching ``predicate`` as one count; an empty segment gives no row."""
+    return df.where(predicate).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 0)
+
+
 def with_share(counts: DataFrame, n: str, name: str = "share") -> DataFrame:
     """Adds each row's share of the column total (over the few output rows)."""
     return counts.withColumn(name, F.col(n) / F.sum(n).over(Window.partitionBy()))

@@ -78,7 +78,15 @@ def split_train_valid(df: DataFrame, train_weight: float = 0.8, seed: int = DEFA
 
 
 def random_forest(num_trees: int = NUM_TREES, seed: int = DEFAULT_SEED) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=num_trees, seed=seed, labelCol="label", featuresCol="features")
+    """A seeded forest; depth 5, 32 bins and gini impurity are Spark's defaults.
+
+    More memory for node statistics lets each pass over the data grow more nodes of
+    the 250 trees at once, and cached node ids spare re-routing rows every level.
+    """
+    return RandomForestClassifier(
+        numTrees=num_trees, seed=seed, labelCol="label", featuresCol="features",
+        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
+    )
 
 
 def logistic_regression() -> LogisticRegression:
@@ -98,9 +106,21 @@ CLASSIFIERS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-partitions rows by pair over at least the cluster's default parallelism.
+
+    Iterative learners pass over their input many times; a training table read
+    back from a few files would otherwise keep most cores idle on every pass.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, "user_id", "merchant_id")
+
+
 def fit(train: DataFrame, classifier, preset: str = "core") -> PipelineModel:
     """Fits ``[fill, assemble, classifier]`` on the training rows (label cast to double)."""
-    data = fill_feature_nulls(train, preset_columns(preset)).withColumn("label", F.col("label").cast("double"))
+    data = fill_feature_nulls(spread(train), preset_columns(preset)).withColumn("label", F.col("label").cast("double"))
     return Pipeline(stages=[assembler(preset), classifier]).fit(data)
 
 
@@ -148,6 +168,12 @@ def score_validation(model: PipelineModel, features: DataFrame, rows: DataFrame,
     )
 
 
+def export_scores(scored: DataFrame, keys, classes=(1,)) -> DataFrame:
+    """Keys plus one probability column ``prob_<c>`` per requested class, as plain doubles."""
+    probs = vector_to_array(F.col("probability"))
+    return scored.select(*keys, *[probs.getItem(c).alias(f"prob_{c}") for c in classes])
+
+
 def feature_importances(model: PipelineModel, preset: str = "core") -> list[tuple[int, str, float]]:
     """(position, feature, importance) of a fitted forest, positions from 1."""
     forest = model.stages[-1]

@@ -26,19 +26,30 @@ def sort_by_count(counts: DataFrame, key: str, n: str = "n") -> DataFrame:
     return counts.orderBy(F.desc(n), F.asc(key))
 
 
+def rank_rows(top: DataFrame, key: str, n: str = "n") -> DataFrame:
+    """Numbers already-cut rows 1, 2, 3 ... by count descending then key; ties get distinct numbers.
+
+    Meant for the k rows left after a top-k cut, which sit in one partition.
+    """
+    return top.select(
+        F.row_number().over(Window.orderBy(F.desc(n), F.asc(key))).cast("int").alias("rank"), F.col(key), F.col(n)
+    )
+
+
+def preview(df: DataFrame, order, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a bounded top-n, never a full sort to one task)."""
+    order = [order] if isinstance(order, str) else list(order)
+    return df.orderBy(*order).limit(n)
+
+
 def top_k(counts: DataFrame, key: str, k: int = 100, n: str = "n") -> DataFrame:
     """The first ``k`` keys by count, numbered 1..k; a tie at the cut is broken by key.
 
     ``rank`` is computed over the k kept rows only, which already sit in one
     partition after the bounded top-k step.
     """
-    order = [F.desc(n), F.asc(key)]
-    kept = counts.orderBy(*order).limit(k)
-    return kept.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        F.col(key),
-        F.col(n),
-    )
+    kept = counts.orderBy(F.desc(n), F.asc(key)).limit(k)
+    return rank_rows(kept, key, n)
 
 
 def top_k_per_group(counts: DataFrame, group: str, key: str, k: int = 100, n: str = "n") -> DataFrame:

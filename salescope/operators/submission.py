@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators.ordering import with_row_index
 from salescope.sources.schemas import SUBMISSION
+from salescope.sources.sinks import write_indexed_csv
 
 
 def pair_scores(scores: DataFrame) -> DataFrame:
@@ -25,20 +26,8 @@ def align_scores(template: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def write_submission(submission: DataFrame, path: str) -> None:
-    """One CSV in row order: an unnamed index column, then user_id, merchant_id, prob.
-
-    The sort runs in parallel on range partitions; ``coalesce(1)`` then concatenates
-    them in order so only the final write is a single task.
-    """
-    (
-        submission.orderBy("row_id")
-        .withColumnRenamed("row_id", "")
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    """One CSV in row order: an unnamed index column, then user_id, merchant_id, prob."""
+    write_indexed_csv(submission.select("row_id", "user_id", "merchant_id", "prob"), "row_id", path)
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:

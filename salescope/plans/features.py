@@ -243,6 +243,14 @@ WHERE NOT EXISTS (SELECT 1 FROM user_log l WHERE l.user_id = t.user_id AND l.sel
 GROUP BY source, user_id, merchant_id
 """
 
+def _vector_sql(preset_cols):
+    defaults = {"age_range": 0, "gender": 2}
+    items = ", ".join(f"CAST(coalesce({c}, {defaults.get(c, 0)}) AS DOUBLE)" for c in preset_cols)
+    return f"SELECT user_id, merchant_id, label, [{items}] AS features FROM ({TRAIN_FEATURE_TABLE_SQL})"
+
+
+FEATURE_VECTORS_SQL = _vector_sql(["logs", "items", "categories", "purchase"])
+
 LABEL_BALANCE_SQL = "SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM train_pairs GROUP BY label"
 
 FEATURE_TABLE_SHAPE_SQL = f"""

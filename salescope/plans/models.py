@@ -42,7 +42,7 @@ def fit_run(spark: SparkSession, data_dir: str, classifier: str = "forest", pres
     build = FeatureBuild(spark, data_dir, f"{folder}/features")
     labelled = build.train_features()
     train, valid = ml.split_train_valid(labelled, seed=seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = ml.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     make = ml.CLASSIFIERS[classifier]
     estimator = make(seed=seed) if classifier == "forest" else make()
     fitted = ml.fit(train, estimator, preset)
@@ -133,7 +133,7 @@ def model_comparison(spark: SparkSession, data_dir: str, seed: int = ml.DEFAULT_
     folder = run_dir(spark, "model_comparison")
     build = FeatureBuild(spark, data_dir, f"{folder}/features")
     train, valid = ml.split_train_valid(build.train_features(), seed=seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = ml.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     valid_rows = ml.with_split(tables.train_pairs(spark, data_dir), seed=seed).where(F.col("split") == "valid")
     rows = []

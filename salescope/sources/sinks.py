@@ -15,9 +15,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a headed CSV with a declared schema; empty fields read as null."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Reads a headed CSV with a declared schema (all strings when none is given).
+
+    Empty fields read as null.
+    """
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    return (reader.schema(schema) if schema is not None else reader).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -40,10 +44,15 @@ def write_ranked_text(ranking: DataFrame, key: str, path: str) -> None:
     write_lines(lines, path)
 
 
-def write_pair_text(ranking: DataFrame, key: str, path: str) -> None:
-    """Writes a ranking as lines ``(key,n)``, best first, in one file."""
-    lines = ranking.orderBy("rank").select(pair_line(key, "n").alias("value"))
-    write_lines(lines, path)
+def write_pair_text(ranking: DataFrame, key: str, path: str, style: str = "tuple") -> None:
+    """Writes a ranking best first, in one file, as ``(key,n)`` lines or ``key n`` lines."""
+    if style == "tuple":
+        line = pair_line(key, "n")
+    elif style == "space":
+        line = F.format_string("%d %d", F.col(key), F.col("n"))
+    else:
+        raise ValueError(f"unknown line style {style!r}")
+    write_lines(ranking.orderBy("rank").select(line.alias("value")), path)
 
 
 RANKED_LINE = r"^\s*([0-9]+):\s*(-?[0-9]+),\s*(-?[0-9]+)\s*$"
@@ -85,3 +94,22 @@ def write_id_list(ids: DataFrame, column: str, path: str) -> None:
     readers of id lists take a folder of any number of files.
     """
     ids.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(path)
+
+
+def write_indexed_csv(df: DataFrame, index: str, path: str) -> None:
+    """One CSV sorted by ``index``, whose first column is ``index`` written with an empty name.
+
+    The sort runs in parallel on range partitions; ``coalesce(1)`` then concatenates
+    them in order so only the final write is a single task.
+    """
+    others = [c for c in df.columns if c != index]
+    (
+        df.select(index, *others)
+        .orderBy(index)
+        .withColumnRenamed(index, "")
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("emptyValue", "")
+        .csv(path)
+    )
