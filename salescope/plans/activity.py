@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.functions.codes import SALE_DAY
-from salescope.operators import cohorts, demographics, quality
+from salescope.operators import cohorts, demographics, filters, quality
 from salescope.sources import tables
 
 
@@ -33,6 +34,54 @@ def young_engagement_share_by_seller(spark: SparkSession, data_dir: str, day: st
     )
 
 
+def seller_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant, its labelled sale-day buyers and the share who came back to buy again.
+
+    ``buyers`` counts distinct users in the labelled pairs of the merchant,
+    ``repeat_buyers`` those whose pair has label 1; repeated pair rows do not add.
+    """
+    pairs = tables.train_pairs(spark, data_dir)
+    per_merchant = pairs.groupBy("merchant_id").agg(
+        F.count_distinct("user_id").alias("buyers"),
+        F.count_distinct(F.when(F.col("label") == 1, F.col("user_id"))).alias("repeat_buyers"),
+    )
+    return per_merchant.withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
+
+
+def normalized_day():
+    """The stored day as ``MMDD``: a day that lost its leading zero ('511') is padded back."""
+    return F.lpad(F.col("time_stamp"), 4, "0")
+
+
+def sale_day_lift_by_seller(spark: SparkSession, data_dir: str, day: str = SALE_DAY) -> DataFrame:
+    """Per seller, sale-day engagement rows against its average engagement rows per other day.
+
+    Other days are the distinct valid days (``MMDD`` after padding a lost leading
+    zero) of the whole log other than the sale day, so a seller's quiet days count
+    as zero. ``lift`` is the sale-day rows over that average; null without any
+    engagement on other days.
+    """
+    log = filters.filter_engagement(tables.user_log(spark, data_dir)).withColumn("_day", normalized_day())
+    valid = F.col("_day").rlike(quality.DAY_PATTERN)
+    other_days = (
+        tables.user_log(spark, data_dir).select(normalized_day().alias("_day"))
+        .where(F.col("_day").rlike(quality.DAY_PATTERN) & (F.col("_day") != day))
+        .agg(F.count_distinct("_day").alias("days"))
+    )
+    per_seller = log.where(valid).groupBy("seller_id").agg(
+        F.count_if(F.col("_day") == day).alias("sale_day_rows"),
+        F.count_if(F.col("_day") != day).alias("other_rows"),
+    )
+    n_days = other_days.first()["days"]
+    baseline = F.col("other_rows") / F.lit(n_days) if n_days else F.lit(None).cast("double")
+    return per_seller.select(
+        "seller_id",
+        "sale_day_rows",
+        baseline.alias("baseline_daily_rows"),
+        F.when(F.col("other_rows") > 0, F.col("sale_day_rows") / baseline).alias("lift"),
+    )
+
+
 SALE_DAY_OVERVIEW_SQL = """
 SELECT count(*) AS rows,
        count(*) FILTER (WHERE action_type IN (1, 2, 3)) AS engagement_rows,
@@ -61,3 +110,26 @@ SELECT seller_id, n_all, n_young, n_young / n_all AS young_share FROM (
            SELECT user_id FROM user_info WHERE age_range IS NULL OR age_range NOT IN (1, 2, 3))) AS n_young
   FROM user_log WHERE time_stamp = '1111' AND action_type IN (1, 2, 3) GROUP BY seller_id)
 """
+
+SELLER_REPEAT_RATE_SQL = """
+SELECT merchant_id, count(DISTINCT user_id) AS buyers,
+       count(DISTINCT user_id) FILTER (WHERE label = 1) AS repeat_buyers,
+       count(DISTINCT user_id) FILTER (WHERE label = 1) / count(DISTINCT user_id) AS repeat_rate
+FROM train_pairs GROUP BY merchant_id
+"""
+
+SALE_DAY_LIFT_BY_SELLER_SQL = """
+WITH days AS (
+  SELECT count(DISTINCT d) AS n FROM (SELECT lpad(time_stamp, 4, '0') AS d FROM user_log)
+  WHERE regexp_full_match(d, '(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])') AND d <> '1111'),
+per_seller AS (
+  SELECT seller_id,
+         count(*) FILTER (WHERE d = '1111') AS sale_day_rows,
+         count(*) FILTER (WHERE d <> '1111') AS other_rows
+  FROM (SELECT seller_id, lpad(time_stamp, 4, '0') AS d FROM user_log WHERE action_type IN (1, 2, 3))
+  WHERE regexp_full_match(d, '(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])')
+  GROUP BY seller_id)
+SELECT seller_id, sale_day_rows, other_rows / days.n AS baseline_daily_rows,
+       CASE WHEN other_rows > 0 THEN sale_day_rows / (other_rows / days.n) END AS lift
+FROM per_seller, days
+"""
