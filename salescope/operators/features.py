@@ -111,18 +111,36 @@ def scoring_features(template: DataFrame, log: DataFrame, info: DataFrame) -> Da
                          ["line_no", "user_id", "merchant_id"])
 
 
+def restrict_to_users(log: DataFrame, users: DataFrame, max_broadcast_rows: int = DEFAULT_PAIR_BROADCAST_ROWS) -> DataFrame:
+    """Log rows of the given users when the user set is small enough to ship; else the whole log."""
+    wanted = users.select("user_id").distinct()
+    if wanted.count() <= max_broadcast_rows:
+        return log.join(F.broadcast(wanted), "user_id", "left_semi")
+    return log
+
+
 def pairs_without_history(train: DataFrame, template: DataFrame, log: DataFrame) -> DataFrame:
     """Distinct labelled and template pairs with no log rows, with their row counts.
 
-    ``has_log_user`` tells whether the user has any log row at all.
+    ``has_log_user`` tells whether the user has any log row at all. The log is
+    trimmed to the wanted pairs (and then users) before anything is deduplicated.
     """
     tagged = train.select(F.lit("train").alias("source"), "user_id", "merchant_id").unionByName(
         template.select(F.lit("test").alias("source"), "user_id", "merchant_id")
     )
     per_pair = tagged.groupBy("source", "user_id", "merchant_id").agg(F.count(F.lit(1)).alias("rows"))
-    log_pairs = log.select("user_id", F.col("seller_id").alias("merchant_id")).distinct()
+    log_pairs = (
+        restrict_to_pairs(log, tagged)
+        .select("user_id", F.col("seller_id").alias("merchant_id"))
+        .distinct()
+    )
     missing = per_pair.join(log_pairs, ["user_id", "merchant_id"], "left_anti")
-    log_users = log.select("user_id").distinct().withColumn("has_log_user", F.lit(True))
+    log_users = (
+        restrict_to_users(log, tagged)
+        .select("user_id")
+        .distinct()
+        .withColumn("has_log_user", F.lit(True))
+    )
     return (
         missing.join(log_users, "user_id", "left")
         .select("source", "user_id", "merchant_id", "rows",
