@@ -82,6 +82,8 @@ def sale_day_lift_by_seller(spark: SparkSession, data_dir: str, day: str = SALE_
     )
 
 
+# The same results stated in SQL for DuckDB over the tables as views; the tests compare the jobs with them.
+
 SALE_DAY_OVERVIEW_SQL = """
 SELECT count(*) AS rows,
        count(*) FILTER (WHERE action_type IN (1, 2, 3)) AS engagement_rows,

@@ -40,6 +40,8 @@ def exclusion_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exclusion_list_check(listed, tables.user_info(spark, data_dir))
 
 
+# The same results stated in SQL for DuckDB over the tables as views; the tests compare the jobs with them.
+
 _CLEAN_IDS = r"""
 SELECT DISTINCT TRY_CAST(v AS BIGINT) AS user_id FROM (
   SELECT regexp_replace(replace(user_id, ',', ''), '^\s+|\s+$', '', 'g') AS v FROM excluded_users)

@@ -72,7 +72,7 @@ def profiles_without_non_buyers_by_gender(spark: SparkSession, data_dir: str, da
     )
 
 
-# Reference SQL (DuckDB) over the tables as views.
+# The same results stated in SQL for DuckDB over the tables as views; the tests compare the jobs with them.
 
 BUYERS_SQL = "SELECT DISTINCT user_id FROM user_log WHERE time_stamp = '1111' AND action_type = 2"
 

@@ -196,7 +196,7 @@ def repeat_rate_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeat_rate_by_profile(tables.train_pairs(spark, data_dir), tables.user_info(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the tables as views.
+# The same results stated in SQL for DuckDB over the tables as views; the tests compare the jobs with them.
 
 PAIR_ACTIVITY_STATS_SQL = """
 SELECT user_id, seller_id AS merchant_id, count(*) AS logs,

@@ -32,6 +32,8 @@ def quarantine_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     return rejected
 
 
+# The same results stated in SQL for DuckDB over the tables as views; the tests compare the jobs with them.
+
 _DAY = "'^(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])$'"
 
 

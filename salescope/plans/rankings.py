@@ -128,7 +128,7 @@ def ranked_counts_text_roundtrip(spark: SparkSession, data_dir: str, out_dir: st
     return sinks.read_ranked_text(spark, f"{folder}/text", "item_id")
 
 
-# Reference SQL (DuckDB) over the tables as views, stating what each ranking returns.
+# Each ranking stated in SQL for DuckDB over the tables as views; the tests compare the jobs with it.
 
 _ENGAGED = "time_stamp = '1111' AND action_type IN (1, 2, 3)"
 
