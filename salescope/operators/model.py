@@ -63,10 +63,26 @@ def split_fraction(seed: int = DEFAULT_SEED):
 
 
 def with_split(df: DataFrame, train_weight: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Adds ``split``: 'train' for about ``train_weight`` of the pairs, else 'valid'."""
-    return df.withColumn(
-        "split", F.when(split_fraction(seed) < F.lit(train_weight), F.lit("train")).otherwise(F.lit("valid"))
-    )
+    """Adds ``split``: 'train' for about ``train_weight`` of the pairs, else 'valid'.
+
+    A pair's side depends only on its key and the seed. When the hash leaves one
+    side empty (possible only for a handful of pairs), the pair with the largest
+    (or smallest) hash moves across, so two or more distinct pairs always give two
+    non-empty sides. The check is one aggregation returning four numbers.
+    """
+    frac = split_fraction(seed)
+    stats = df.agg(
+        F.min(frac).alias("lo"), F.max(frac).alias("hi"),
+        F.count_if(frac < F.lit(train_weight)).alias("n_train"),
+        F.count_if(frac >= F.lit(train_weight)).alias("n_valid"),
+    ).first()
+    is_train = frac < F.lit(train_weight)
+    if stats["lo"] is not None and stats["lo"] < stats["hi"]:
+        if stats["n_valid"] == 0:
+            is_train = frac < F.lit(stats["hi"])
+        elif stats["n_train"] == 0:
+            is_train = frac <= F.lit(stats["lo"])
+    return df.withColumn("split", F.when(is_train, F.lit("train")).otherwise(F.lit("valid")))
 
 
 def split_train_valid(df: DataFrame, train_weight: float = 0.8, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
@@ -168,6 +184,15 @@ def score_validation(model: PipelineModel, features: DataFrame, rows: DataFrame,
     )
 
 
+# Logistic scores are kept this far inside (0, 1), so a saturated sigmoid never reads as certain.
+PROBABILITY_MARGIN = 1e-15
+
+
+def strictly_inside_unit(column: str = "prob"):
+    """Clamps a probability into [margin, 1 - margin], keeping its order."""
+    return F.least(F.greatest(F.col(column), F.lit(PROBABILITY_MARGIN)), F.lit(1.0 - PROBABILITY_MARGIN))
+
+
 def export_scores(scored: DataFrame, keys, classes=(1,)) -> DataFrame:
     """Keys plus one probability column ``prob_<c>`` per requested class, as plain doubles."""
     probs = vector_to_array(F.col("probability"))

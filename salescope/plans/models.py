@@ -45,7 +45,10 @@ def fit_run(spark: SparkSession, data_dir: str, classifier: str = "forest", pres
     train = ml.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     make = ml.CLASSIFIERS[classifier]
     estimator = make(seed=seed) if classifier == "forest" else make()
-    fitted = ml.fit(train, estimator, preset)
+    try:
+        fitted = ml.fit(train, estimator, preset)
+    finally:
+        train.unpersist()
     valid_rows = ml.with_split(tables.train_pairs(spark, data_dir), seed=seed).where(F.col("split") == "valid")
     return FittedRun(folder, fitted, train, valid, valid_rows, build.test_features(), preset)
 
@@ -75,7 +78,10 @@ def importances_frame(spark: SparkSession, run: FittedRun) -> DataFrame:
 def _scores_job(spark, data_dir, classifier, out_dir, job):
     run = fit_run(spark, data_dir, classifier, out_dir=out_dir, job=job)
     _report(spark, run)
-    sinks.write_csv(_test_scores(run), f"{run.folder}/scores")
+    scores = _test_scores(run)
+    if classifier == "logistic":
+        scores = scores.withColumn("prob", ml.strictly_inside_unit("prob"))
+    sinks.write_csv(scores, f"{run.folder}/scores")
     return sinks.read_csv(spark, f"{run.folder}/scores", SCORES)
 
 
@@ -137,14 +143,16 @@ def model_comparison(spark: SparkSession, data_dir: str, seed: int = ml.DEFAULT_
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     valid_rows = ml.with_split(tables.train_pairs(spark, data_dir), seed=seed).where(F.col("split") == "valid")
     rows = []
-    for name, make in ml.CLASSIFIERS.items():
-        for preset in ml.PRESETS:
-            estimator = make(seed=seed) if name == "forest" else make()
-            fitted = ml.fit(train, estimator, preset)
-            acc = ml.accuracy(ml.score_validation(fitted, valid, valid_rows, preset)).first()
-            rows.append((name, preset, int(acc["n_valid"]), float(acc["accuracy"] or 0.0)))
-    train.unpersist()
-    valid.unpersist()
+    try:
+        for name, make in ml.CLASSIFIERS.items():
+            for preset in ml.PRESETS:
+                estimator = make(seed=seed) if name == "forest" else make()
+                fitted = ml.fit(train, estimator, preset)
+                acc = ml.accuracy(ml.score_validation(fitted, valid, valid_rows, preset)).first()
+                rows.append((name, preset, int(acc["n_valid"]), float(acc["accuracy"] or 0.0)))
+    finally:
+        train.unpersist()
+        valid.unpersist()
     return spark.createDataFrame(rows, "model string, preset string, n_valid long, accuracy double")
 
 

@@ -120,3 +120,19 @@ def test_feature_vectors_follow_preset(spark, sf0001):
     table = features.train_feature_table(spark, sf0001)
     assert vectors.count() == table.count()
     assert all(len(r["features"]) == 7 for r in vectors.collect())
+
+
+def test_split_keeps_both_sides_for_few_pairs(spark):
+    for n in range(2, 12):
+        df = spark.createDataFrame([(i, 5, 0) for i in range(n)], "user_id long, merchant_id long, label int")
+        sides = {r["split"] for r in ml.with_split(df).collect()}
+        assert sides == {"train", "valid"}, n
+    one = spark.createDataFrame([(1, 5, 0), (1, 5, 0)], "user_id long, merchant_id long, label int")
+    assert len({r["split"] for r in ml.with_split(one).collect()}) == 1
+
+
+def test_probability_clamp_keeps_order(spark):
+    df = spark.createDataFrame([(0.0,), (1e-20,), (0.3,), (1.0,)], "prob double")
+    got = [r["prob"] for r in df.select(ml.strictly_inside_unit("prob").alias("prob")).collect()]
+    assert all(0.0 < p < 1.0 for p in got)
+    assert got == sorted(got)
