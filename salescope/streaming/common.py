@@ -65,20 +65,54 @@ def with_batch_column(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
 
-def latest_values(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current value of every key from a folder of per-batch updates.
+def _read_folder(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(with_batch_column(schema)).parquet(folder)
 
-    Each batch holds the new values of the keys it changed; a key's current value
-    is the one from the latest batch that changed it.
+
+def latest_values(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType,
+                  upto: int | None = None) -> DataFrame:
+    """Current value of every key from a changelog folder, as of batch ``upto`` (default: last).
+
+    ``<folder>/changes`` holds per batch the new values of the keys it changed and
+    ``<folder>/snapshots`` every key's value as of some batches. A key's current
+    value is the one from the latest batch that changed it, so only the newest
+    snapshot and the changes after it are read.
     """
     values = [f.name for f in schema.fields if f.name not in keys]
-    if not batch_ids(spark, folder):
+    snapshots = [b for b in batch_ids(spark, f"{folder}/snapshots") if upto is None or b <= upto]
+    base = snapshots[-1] if snapshots else -1
+    changes = [b for b in batch_ids(spark, f"{folder}/changes") if b > base and (upto is None or b <= upto)]
+    parts = []
+    if snapshots:
+        parts.append(read_batch(spark, f"{folder}/snapshots", base, schema).withColumn("batch_id", F.lit(base).cast("long")))
+    if changes:
+        parts.append(_read_folder(spark, f"{folder}/changes", schema).where(
+            (F.col("batch_id") > base) & (F.col("batch_id") <= changes[-1])
+        ))
+    if not parts:
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(with_batch_column(schema)).parquet(folder)
+    stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+# Batches between two snapshots of a changelog.
+DEFAULT_COMPACT_EVERY = 50
+
+
+def write_changes(spark: SparkSession, updates: DataFrame, folder: str, batch_id: int, keys: list[str],
+                  schema: T.StructType, compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
+    """Writes one batch's changed keys, and every ``compact_every`` batches a snapshot.
+
+    Both writes are keyed by the batch id and deterministic, so a replayed batch
+    rewrites the same files.
+    """
+    write_batch(updates, f"{folder}/changes", batch_id)
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        snapshot = latest_values(spark, folder, keys, schema, upto=batch_id)
+        write_batch(snapshot, f"{folder}/snapshots", batch_id)
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Waits for an ``availableNow`` query to finish and re-raises its failure."""
     query.awaitTermination()

@@ -22,6 +22,7 @@ from salescope.operators.ranking import top_k
 from salescope.sources.log_lines import ACCEPTED, classify_log_lines
 from salescope.sources.schemas import LOG_COLUMNS, USER_LOG
 from salescope.streaming.common import (
+    DEFAULT_COMPACT_EVERY,
     batch_ids,
     line_stream,
     log_stream,
@@ -29,6 +30,7 @@ from salescope.streaming.common import (
     read_batch,
     with_batch_column,
     write_batch,
+    write_changes,
 )
 
 ITEM_COUNTS = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("n", T.LongType())])
@@ -64,12 +66,13 @@ def item_engagement_updates(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
 
 
 def start_item_engagement(spark: SparkSession, source: str, out_dir: str, day: str = SALE_DAY,
-                          once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          once: bool = True, max_files_per_trigger: int | None = None,
+                          compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keeps per-item engagement counts of the day; each batch writes the items it changed."""
     counts = item_engagement_updates(log_stream(spark, source, max_files_per_trigger), day)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        write_batch(updates, f"{out_dir}/counts", batch_id)
+        write_changes(spark, updates, f"{out_dir}/counts", batch_id, ["item_id"], ITEM_COUNTS, compact_every)
 
     return _start(counts, out_dir, "update", handle, once)
 
@@ -110,14 +113,16 @@ def read_top_items(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_daily_action_counts(spark: SparkSession, source: str, out_dir: str, once: bool = True,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None,
+                              compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keeps rows per (day, action); a late row updates its own day whenever it arrives."""
     counts = log_stream(spark, source, max_files_per_trigger).groupBy("time_stamp", "action_type").agg(
         F.count(F.lit(1)).alias("n")
     )
+    keys = ["time_stamp", "action_type"]
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        write_batch(updates, f"{out_dir}/counts", batch_id)
+        write_changes(spark, updates, f"{out_dir}/counts", batch_id, keys, DAY_ACTION_COUNTS, compact_every)
 
     return _start(counts, out_dir, "update", handle, once)
 

@@ -31,10 +31,10 @@ def test_stream_batch_that_fails_is_replayed_once(spark, sf001, scratch, monkeyp
             state["failed"] = True
             raise RuntimeError("stopped after writing batch 2, before it was committed")
 
-    monkeypatch.setattr(jobs, "write_batch", flaky_write)
+    monkeypatch.setattr(common, "write_batch", flaky_write)
     with pytest.raises(StreamingQueryException):
         run_available(jobs.start_item_engagement(spark, landing, out, max_files_per_trigger=1))
-    monkeypatch.setattr(jobs, "write_batch", real_write)
+    monkeypatch.setattr(common, "write_batch", real_write)
     run_available(jobs.start_item_engagement(spark, landing, out, max_files_per_trigger=1))
     want = normalize(r for r in rankings.item_engagement_counts(spark, sf001).collect() if r["item_id"] is not None)
     assert normalize(jobs.read_item_engagement(spark, out).collect()) == want

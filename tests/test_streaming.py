@@ -91,3 +91,18 @@ def test_line_ingest_writes_each_line_once(spark, sf001, scratch):
     assert normalize(jobs.read_ingest_quarantine(spark, out).collect()) == normalize(
         quality.quarantine_log_lines(spark, sf001).collect()
     )
+
+
+def test_snapshots_bound_what_readers_scan(spark, sf001, scratch):
+    staged = split_table(f"{sf001}/user_log.parquet", f"{scratch}/staged", 7)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for p in staged:
+        os.link(p, f"{landing}/{os.path.basename(p)}")
+    out = f"{scratch}/days"
+    run_available(jobs.start_daily_action_counts(spark, landing, out, max_files_per_trigger=1, compact_every=3))
+    snapshots = sorted(os.listdir(f"{out}/counts/snapshots"))
+    assert snapshots == ["batch_id=3", "batch_id=6"]
+    assert normalize(jobs.read_daily_action_counts(spark, out).collect()) == normalize(
+        activity.daily_action_counts(spark, sf001).collect()
+    )
