@@ -10,7 +10,7 @@ from salescope.operators import filters
 from salescope.sources.schemas import LOG_COLUMNS
 
 # A valid day is four ASCII digits MMDD, month 01 to 12 and day 01 to 31.
-DAY_PATTERN = r"^(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])$"
+DAY_PATTERN = r"^(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])\z"
 
 _ID_COLUMNS = ("user_id", "item_id", "cat_id", "seller_id", "brand_id")
 
