@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.sources.schemas import LOG_LINES, USER_LOG
-from salescope.sources.workspace import list_subfolders
+from salescope.sources.workspace import is_file, list_subfolders
 
 
 def watch_path(spark: SparkSession, path: str) -> str:
@@ -17,10 +17,7 @@ def watch_path(spark: SparkSession, path: str) -> str:
     File streams watch folders; a single file is watched through a glob that
     matches only that file name.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+    if is_file(spark, path):
         trimmed = path.rstrip("/")
         return f"{trimmed[:-1]}[{trimmed[-1]}]"
     return path
