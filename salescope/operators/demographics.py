@@ -107,8 +107,13 @@ def sale_day_overview(log: DataFrame, day: str = codes.SALE_DAY) -> DataFrame:
 
 def seller_funnel(log: DataFrame, day: str = codes.SALE_DAY) -> DataFrame:
     """Per seller, the day's clicks, carts, purchases, favourites and distinct buyers."""
+    return sale_day_funnel(log, "seller_id", day)
+
+
+def sale_day_funnel(log: DataFrame, key: str, day: str = codes.SALE_DAY) -> DataFrame:
+    """Per ``key`` value, the day's clicks, carts, purchases, favourites and distinct buyers."""
     rows = filters.filter_day(log, day)
-    return rows.groupBy("seller_id").agg(
+    return rows.groupBy(key).agg(
         F.count_if(codes.is_action(codes.CLICK)).alias("clicks"),
         F.count_if(codes.is_action(codes.CART)).alias("carts"),
         F.count_if(codes.is_action(codes.PURCHASE)).alias("purchases"),
@@ -117,18 +122,19 @@ def seller_funnel(log: DataFrame, day: str = codes.SALE_DAY) -> DataFrame:
     )
 
 
-def young_engagement_share(log: DataFrame, excluded: DataFrame, day: str = codes.SALE_DAY) -> DataFrame:
-    """Per seller, all engagement rows of the day and those of users not excluded.
+def young_engagement_share(log: DataFrame, excluded: DataFrame, day: str = codes.SALE_DAY,
+                           key: str = "seller_id") -> DataFrame:
+    """Per ``key`` value, all engagement rows of the day and those of users not excluded.
 
-    Rows are first counted per (user, seller), so the user join sees one row per
+    Rows are first counted per (user, key), so the user join sees one row per
     pair rather than every raw row of a hot user.
     """
     rows = filters.engagement_rows(log, day)
-    per_user = rows.groupBy("user_id", "seller_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = rows.groupBy("user_id", key).agg(F.count(F.lit(1)).alias("n"))
     flagged = per_user.join(
         excluded.select("user_id").withColumn("excluded", F.lit(True)), "user_id", "left"
     )
-    out = flagged.groupBy("seller_id").agg(
+    out = flagged.groupBy(key).agg(
         F.sum("n").alias("n_all"),
         F.sum(F.when(F.col("excluded").isNull(), F.col("n")).otherwise(F.lit(0))).alias("n_young"),
     )

@@ -34,6 +34,22 @@ def young_engagement_share_by_seller(spark: SparkSession, data_dir: str, day: st
     )
 
 
+def brand_sale_day_funnel(spark: SparkSession, data_dir: str, day: str = SALE_DAY) -> DataFrame:
+    """Per brand (null brand as its own row), the day's clicks, carts, purchases, favourites and buyers."""
+    return demographics.sale_day_funnel(tables.user_log(spark, data_dir), "brand_id", day).select(
+        "brand_id", "clicks", "carts", "purchases", "favorites", "buyers"
+    )
+
+
+def category_young_engagement_share(spark: SparkSession, data_dir: str, day: str = SALE_DAY) -> DataFrame:
+    """Per category, the share of the day's engagement rows from users not known to be over 29."""
+    log = tables.user_log(spark, data_dir)
+    excluded = cohorts.non_young_users(tables.user_info(spark, data_dir))
+    return demographics.young_engagement_share(log, excluded, day, key="cat_id").select(
+        "cat_id", "n_all", "n_young", "young_share"
+    )
+
+
 def seller_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant, its labelled sale-day buyers and the share who came back to buy again.
 
@@ -93,26 +109,37 @@ SELECT count(*) AS rows,
 FROM user_log WHERE time_stamp = '1111'
 """
 
-SELLER_SALE_DAY_FUNNEL_SQL = """
-SELECT seller_id,
+def _funnel_sql(key: str) -> str:
+    return f"""
+SELECT {key},
        count(*) FILTER (WHERE action_type = 0) AS clicks,
        count(*) FILTER (WHERE action_type = 1) AS carts,
        count(*) FILTER (WHERE action_type = 2) AS purchases,
        count(*) FILTER (WHERE action_type = 3) AS favorites,
        count(DISTINCT user_id) FILTER (WHERE action_type = 2) AS buyers
-FROM user_log WHERE time_stamp = '1111' GROUP BY seller_id
+FROM user_log WHERE time_stamp = '1111' GROUP BY {key}
 """
 
+
+SELLER_SALE_DAY_FUNNEL_SQL = _funnel_sql("seller_id")
+BRAND_SALE_DAY_FUNNEL_SQL = _funnel_sql("brand_id")
+
 DAILY_ACTION_COUNTS_SQL = "SELECT time_stamp, action_type, count(*) AS n FROM user_log GROUP BY ALL"
 
-YOUNG_ENGAGEMENT_SHARE_BY_SELLER_SQL = """
-SELECT seller_id, n_all, n_young, n_young / n_all AS young_share FROM (
-  SELECT seller_id, count(*) AS n_all,
+
+def _young_share_sql(key: str) -> str:
+    return f"""
+SELECT {key}, n_all, n_young, n_young / n_all AS young_share FROM (
+  SELECT {key}, count(*) AS n_all,
          count(*) FILTER (WHERE user_id NOT IN (
            SELECT user_id FROM user_info WHERE age_range IS NULL OR age_range NOT IN (1, 2, 3))) AS n_young
-  FROM user_log WHERE time_stamp = '1111' AND action_type IN (1, 2, 3) GROUP BY seller_id)
+  FROM user_log WHERE time_stamp = '1111' AND action_type IN (1, 2, 3) GROUP BY {key})
 """
 
+
+YOUNG_ENGAGEMENT_SHARE_BY_SELLER_SQL = _young_share_sql("seller_id")
+CATEGORY_YOUNG_ENGAGEMENT_SHARE_SQL = _young_share_sql("cat_id")
+
 SELLER_REPEAT_RATE_SQL = """
 SELECT merchant_id, count(DISTINCT user_id) AS buyers,
        count(DISTINCT user_id) FILTER (WHERE label = 1) AS repeat_buyers,
