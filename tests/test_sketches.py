@@ -79,3 +79,19 @@ def test_pair_activity_quantiles_rank_error(spark, sf001):
         ranks = [i + 1 for i, v in enumerate(values) if v == value]
         assert ranks, value
         assert min(abs(r - target) for r in ranks) <= 0.001 * pairs + 1
+
+
+def test_repeat_rate_by_history_matches_brute_force_buckets(spark, sf001):
+    got = approx.repeat_rate_by_history(spark, sf001).collect()
+    edges = sorted({r["up_to_logs"] for r in got if r["up_to_logs"] is not None})
+    log = tables.user_log(spark, sf001)
+    logs = {(r["user_id"], r["seller_id"]): r["n"]
+            for r in log.groupBy("user_id", "seller_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    want = {}
+    for r in tables.train_pairs(spark, sf001).collect():
+        n = logs.get((r["user_id"], r["merchant_id"]), 0)
+        b = sum(1 for e in edges if n > e)
+        pairs, pos = want.get(b, (0, 0))
+        want[b] = (pairs + 1, pos + (1 if r["label"] == 1 else 0))
+    assert {r["bucket"]: (r["pairs"], r["positives"]) for r in got} == want
+    assert all(abs(r["rate"] - r["positives"] / r["pairs"]) < 1e-12 for r in got)
