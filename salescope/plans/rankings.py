@@ -9,7 +9,6 @@ first, as ``rank:key,<TAB>n`` or ``(key,n)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescope.functions.codes import SALE_DAY
 from salescope.operators import cohorts, filters, ranking
