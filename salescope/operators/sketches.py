@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salescope.functions import codes
 from salescope.operators import filters
 from salescope.operators.ranking import top_k
+from salescope.sources.workspace import checkpoint_root
 
 
 def approx_distinct_by(df: DataFrame, key: str, value: str, rsd: float, name: str) -> DataFrame:
@@ -69,7 +70,9 @@ def heavy_hitters(df: DataFrame, key: str, capacity: int) -> DataFrame:
     partial = df.select(key).mapInPandas(
         misra_gries_partition(key, capacity), schema=f"{key} long, n_est long"
     )
-    merged = partial.groupBy(key).agg(F.sum("n_est").alias("n_est"))
+    # At most capacity rows per task: checkpointed so the log is scanned and folded once.
+    checkpoint_root(df.sparkSession)
+    merged = partial.groupBy(key).agg(F.sum("n_est").alias("n_est")).checkpoint(eager=True)
     # The (capacity+1)-th largest merged counter: one bounded top-k, one scalar back.
     tail = merged.orderBy(F.desc("n_est")).limit(capacity + 1).agg(
         F.count(F.lit(1)).alias("k"), F.min("n_est").alias("cut")

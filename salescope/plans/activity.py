@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.functions import codes
 from salescope.functions.codes import SALE_DAY
 from salescope.operators import cohorts, demographics, filters, quality
 from salescope.sources import tables
+from salescope.sources.workspace import checkpoint_root
 
 
 def sale_day_overview(spark: SparkSession, data_dir: str, day: str = SALE_DAY) -> DataFrame:
@@ -75,24 +77,27 @@ def sale_day_lift_by_seller(spark: SparkSession, data_dir: str, day: str = SALE_
     Other days are the distinct valid days (``MMDD`` after padding a lost leading
     zero) of the whole log other than the sale day, so a seller's quiet days count
     as zero. ``lift`` is the sale-day rows over that average; null without any
-    engagement on other days.
+    engagement on other days. The log is read once into per (seller, day) counts,
+    at most sellers x calendar days rows, which serve both the day count and the sums.
     """
-    log = filters.filter_engagement(tables.user_log(spark, data_dir)).withColumn("_day", normalized_day())
-    valid = F.col("_day").rlike(quality.DAY_PATTERN)
-    other_days = (
-        tables.user_log(spark, data_dir).select(normalized_day().alias("_day"))
-        .where(F.col("_day").rlike(quality.DAY_PATTERN) & (F.col("_day") != day))
-        .agg(F.count_distinct("_day").alias("days"))
+    log = tables.user_log(spark, data_dir).withColumn("_day", normalized_day())
+    checkpoint_root(spark)
+    per_day = (
+        log.where(F.col("_day").rlike(quality.DAY_PATTERN))
+        .groupBy("seller_id", "_day")
+        .agg(F.count_if(codes.is_engagement()).alias("n"))
+        .checkpoint(eager=True)
     )
-    per_seller = log.where(valid).groupBy("seller_id").agg(
-        F.count_if(F.col("_day") == day).alias("sale_day_rows"),
-        F.count_if(F.col("_day") != day).alias("other_rows"),
-    )
-    n_days = other_days.first()["days"]
+    n_days = per_day.where(F.col("_day") != day).agg(F.count_distinct("_day").alias("days")).first()["days"]
+    per_seller = per_day.groupBy("seller_id").agg(
+        F.sum(F.when(F.col("_day") == day, F.col("n")).otherwise(0)).alias("sale_day_rows"),
+        F.sum(F.when(F.col("_day") != day, F.col("n")).otherwise(0)).alias("other_rows"),
+        F.max("n").alias("_any"),
+    ).where(F.col("_any") > 0)
     baseline = F.col("other_rows") / F.lit(n_days) if n_days else F.lit(None).cast("double")
     return per_seller.select(
         "seller_id",
-        "sale_day_rows",
+        F.col("sale_day_rows").cast("long").alias("sale_day_rows"),
         baseline.alias("baseline_daily_rows"),
         F.when(F.col("other_rows") > 0, F.col("sale_day_rows") / baseline).alias("lift"),
     )
