@@ -106,3 +106,21 @@ def test_snapshots_bound_what_readers_scan(spark, sf001, scratch):
     assert normalize(jobs.read_daily_action_counts(spark, out).collect()) == normalize(
         activity.daily_action_counts(spark, sf001).collect()
     )
+
+
+def test_ranking_is_published_after_every_batch(spark, sf001, scratch):
+    staged = split_table(f"{sf001}/user_log.parquet", f"{scratch}/staged", 3)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for p in staged:
+        os.link(p, f"{landing}/{os.path.basename(p)}")
+    out = f"{scratch}/top"
+    run_available(jobs.start_top_items(spark, landing, out, max_files_per_trigger=1))
+    published = sorted(os.listdir(f"{out}/rankings"))
+    assert published == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    sizes = []
+    for b in range(3):
+        ranks = sorted(r["rank"] for r in jobs.read_batch(spark, f"{out}/rankings", b, jobs.RANKING).collect())
+        assert ranks == list(range(1, len(ranks) + 1))
+        sizes.append(len(ranks))
+    assert sizes == sorted(sizes) and 0 < sizes[-1] <= 100
