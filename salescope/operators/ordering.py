@@ -38,3 +38,13 @@ def with_row_index(df: DataFrame, order: str, name: str = "row_id") -> DataFrame
         .withColumn(name, F.col("_start") + local)
         .drop("_pid", "_mid", "_start")
     )
+
+
+def with_read_position(df: DataFrame, name: str = "line_no") -> DataFrame:
+    """Adds ``name``: each row's 0-based position in the order it was read.
+
+    For a single file Spark reads its splits in file order, so the positions are
+    the file's line order (header excluded).
+    """
+    tagged = df.withColumn("_read", F.monotonically_increasing_id())
+    return with_row_index(tagged, "_read", name=name).drop("_read")

@@ -113,3 +113,23 @@ def write_indexed_csv(df: DataFrame, index: str, path: str) -> None:
         .option("emptyValue", "")
         .csv(path)
     )
+
+
+TEMPLATE = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("prob", T.DoubleType()),
+    ]
+)
+
+
+def read_template_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a scoring template CSV file (user_id, merchant_id, empty prob) with its line order.
+
+    ``line_no`` is the 0-based position of each data line in the file, so the
+    submission can be written back in the template's order.
+    """
+    from salescope.operators.ordering import with_read_position
+
+    return with_read_position(read_csv(spark, path, TEMPLATE), "line_no")

@@ -106,3 +106,22 @@ def test_feature_laws(spark, sf001):
         | (F.col("clicks") + F.col("carts") + F.col("purchase") + F.col("favorite") > F.col("logs"))
     )
     assert bad.count() == 0
+
+
+def test_template_csv_keeps_file_order(spark, scratch):
+    import random
+
+    pairs = [(random.Random(5).randint(1, 10**9) + i, (i * 37) % 101) for i in range(3000)]
+    path = f"{scratch}/template.csv"
+    with open(path, "w") as f:
+        f.write("user_id,merchant_id,prob\n")
+        for u, m in pairs:
+            f.write(f"{u},{m},\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        df = sinks.read_template_csv(spark, path)
+        got = sorted((r["line_no"], r["user_id"], r["merchant_id"], r["prob"]) for r in df.collect())
+        assert spark.read.csv(path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, u, m, None) for i, (u, m) in enumerate(pairs)]
