@@ -124,3 +124,21 @@ def test_ranking_is_published_after_every_batch(spark, sf001, scratch):
         assert ranks == list(range(1, len(ranks) + 1))
         sizes.append(len(ranks))
     assert sizes == sorted(sizes) and 0 < sizes[-1] <= 100
+
+
+def test_continuous_trigger_processes_arriving_files(spark, sf001, scratch):
+    staged = split_table(f"{sf001}/user_log.parquet", f"{scratch}/staged", 2)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    os.link(staged[0], f"{landing}/{os.path.basename(staged[0])}")
+    out = f"{scratch}/days"
+    query = jobs.start_daily_action_counts(spark, landing, out, once=False)
+    try:
+        query.processAllAvailable()
+        os.link(staged[1], f"{landing}/{os.path.basename(staged[1])}")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert normalize(jobs.read_daily_action_counts(spark, out).collect()) == normalize(
+        activity.daily_action_counts(spark, sf001).collect()
+    )
