@@ -125,3 +125,13 @@ def test_template_csv_keeps_file_order(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(i, u, m, None) for i, (u, m) in enumerate(pairs)]
+
+
+def test_jobs_prune_days_of_an_ingested_log(spark, sf001, scratch):
+    log = tables.user_log(spark, sf001)
+    ingest_log(spark, log, f"{scratch}/user_log.parquet")
+    stored = tables.user_log(spark, scratch)
+    plan = stored.where(F.col("time_stamp") == "1111")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(time_stamp" in plan and "(time_stamp" in plan
+    got = normalize(rankings.top_items_sale_day(spark, scratch).collect())
+    assert got == normalize(rankings.top_items_sale_day(spark, sf001).collect())
