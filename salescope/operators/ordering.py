@@ -18,6 +18,8 @@ def with_row_index(df: DataFrame, order: str, name: str = "row_id") -> DataFrame
     """Adds ``name``: the row's 0-based position when rows are sorted by ``order``.
 
     Ties in ``order`` get distinct consecutive positions in an unspecified order.
+    ``order`` should be (nearly) unique, like a line number: rows sharing one value
+    fall into one range partition.
     """
     checkpoint_root(df.sparkSession)
     n_parts = max(df.rdd.getNumPartitions(), 1)
