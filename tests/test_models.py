@@ -136,3 +136,11 @@ def test_probability_clamp_keeps_order(spark):
     got = [r["prob"] for r in df.select(ml.strictly_inside_unit("prob").alias("prob")).collect()]
     assert all(0.0 < p < 1.0 for p in got)
     assert got == sorted(got)
+
+
+def test_separate_jobs_fit_the_same_forest(spark, sf0001):
+    scores = {r["line_no"]: r["prob"] for r in models.repeat_buyer_scores(spark, sf0001).collect()}
+    vectors = models.test_probability_vectors(spark, sf0001).collect()
+    assert {r["line_no"]: r["prob_1"] for r in vectors} == scores
+    assert all(abs(r["prob_0"] + r["prob_1"] - 1.0) < 1e-9 for r in vectors)
+    assert all(r["prediction"] == int(r["prob_1"] > r["prob_0"]) for r in vectors)
