@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions import codes
 from salescope.operators import filters
+from salescope.operators.cohorts import DEFAULT_BROADCAST_ROWS
 
 
 def bought_on(day: str = codes.SALE_DAY):
@@ -123,17 +124,21 @@ def sale_day_funnel(log: DataFrame, key: str, day: str = codes.SALE_DAY) -> Data
 
 
 def young_engagement_share(log: DataFrame, excluded: DataFrame, day: str = codes.SALE_DAY,
-                           key: str = "seller_id") -> DataFrame:
+                           key: str = "seller_id", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Per ``key`` value, all engagement rows of the day and those of users not excluded.
 
-    Rows are first counted per (user, key), so the user join sees one row per
-    pair rather than every raw row of a hot user.
+    A small excluded set (counted first) is shipped to every task and each row is
+    flagged map-side before one count per key. A larger set is matched after the
+    rows are counted per (user, key), so the user join sees one row per pair rather
+    than every raw row of a hot user.
     """
     rows = filters.engagement_rows(log, day)
-    per_user = rows.groupBy("user_id", key).agg(F.count(F.lit(1)).alias("n"))
-    flagged = per_user.join(
-        excluded.select("user_id").withColumn("excluded", F.lit(True)), "user_id", "left"
-    )
+    marked = excluded.select("user_id").distinct().withColumn("excluded", F.lit(True))
+    if marked.count() <= max_broadcast_rows:
+        flagged = rows.select("user_id", key).join(F.broadcast(marked), "user_id", "left").withColumn("n", F.lit(1))
+    else:
+        per_user = rows.groupBy("user_id", key).agg(F.count(F.lit(1)).alias("n"))
+        flagged = per_user.join(marked, "user_id", "left")
     out = flagged.groupBy(key).agg(
         F.sum("n").alias("n_all"),
         F.sum(F.when(F.col("excluded").isNull(), F.col("n")).otherwise(F.lit(0))).alias("n_young"),

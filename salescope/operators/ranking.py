@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions import codes
 from salescope.operators import filters
+from salescope.operators.cohorts import DEFAULT_BROADCAST_ROWS
 
 
 def count_by_key(df: DataFrame, key: str | list[str], name: str = "n") -> DataFrame:
@@ -98,17 +99,25 @@ def rank_excluding(
     key: str,
     excluded: DataFrame,
     k: int = 100,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Top ``k`` keys by the rows of users not in ``excluded`` (repeats count).
 
-    The rows are pre-aggregated per (user, key), matched to the excluded users, and
-    the unmatched counts summed per key: neither a hot user nor a hot key brings its
-    raw rows into one task. The match is a left join with a marker rather than an
-    anti-join, because the optimizer would move an anti-join on a grouping column
-    below the aggregation and shuffle the raw rows for it.
+    The excluded set is counted first. Within ``max_broadcast_rows`` it is shipped
+    to every task and the rows are dropped map-side before one partial-aggregated
+    count per key. Beyond it the rows are pre-aggregated per (user, key), matched
+    to the excluded users by a shuffle join, and the unmatched counts summed per
+    key, so neither a hot user nor a hot key brings its raw rows into one task.
+    The match is a left join with a marker rather than an anti-join, because the
+    optimizer would move an anti-join on a grouping column below the aggregation
+    and shuffle the raw rows for it.
     """
+    ids = excluded.select("user_id")
+    if ids.count() <= max_broadcast_rows:
+        kept = rows.join(F.broadcast(ids), "user_id", "left_anti")
+        return top_k(count_by_key(kept, key), key, k)
     per_user = user_key_counts(rows, key)
-    marked = excluded.select("user_id").withColumn("_excluded", F.lit(True))
+    marked = ids.withColumn("_excluded", F.lit(True))
     kept = per_user.join(marked, "user_id", "left").where(F.col("_excluded").isNull())
     counts = kept.groupBy(key).agg(F.sum("n").alias("n"))
     return top_k(counts, key, k)

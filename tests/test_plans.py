@@ -7,6 +7,7 @@ from collections import Counter
 
 from salescope.operators import cohorts, demographics, features, filters, ranking
 from salescope.sources import tables
+from tests.conftest import normalize
 
 
 def plan_text(df) -> str:
@@ -27,7 +28,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_exclusion_join_sits_above_the_user_pre_aggregation(spark, sf001):
     log = tables.user_log(spark, sf001)
     excluded = cohorts.non_young_users(tables.user_info(spark, sf001))
-    top = ranking.rank_excluding(filters.engagement_rows(log), "seller_id", excluded)
+    top = ranking.rank_excluding(filters.engagement_rows(log), "seller_id", excluded, max_broadcast_rows=0)
     plan = top._jdf.queryExecution().executedPlan().toString()
     join_at = plan.find("LeftOuter")
     # The (user, seller) aggregation with its partial count feeds the join from below.
@@ -82,3 +83,24 @@ def test_checked_broadcast_falls_back_to_shuffle(spark):
     large = cohorts.exclude_users_broadcast(log, ids, max_rows=1)
     assert "BroadcastExchange" in plan_text(small)
     assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, large.collect()), key=repr)
+
+
+def test_small_exclusion_sets_are_dropped_map_side(spark, sf001):
+    log = tables.user_log(spark, sf001)
+    excluded = cohorts.non_young_users(tables.user_info(spark, sf001))
+    plan = plan_text(ranking.rank_excluding(filters.engagement_rows(log), "seller_id", excluded))
+    assert "BroadcastExchange" in plan and "LeftAnti" in plan
+    # One exchange for the count per seller, one for the distinct excluded ids.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_both_exclusion_routes_agree(spark, odd_dir):
+    log = tables.user_log(spark, odd_dir)
+    excluded = cohorts.non_young_users(tables.user_info(spark, odd_dir))
+    rows = filters.engagement_rows(log)
+    small = normalize(ranking.rank_excluding(rows, "seller_id", excluded, 1000).collect())
+    large = normalize(ranking.rank_excluding(rows, "seller_id", excluded, 1000, max_broadcast_rows=0).collect())
+    assert small == large
+    share_small = normalize(demographics.young_engagement_share(log, excluded).collect())
+    share_large = normalize(demographics.young_engagement_share(log, excluded, max_broadcast_rows=0).collect())
+    assert share_small == share_large
