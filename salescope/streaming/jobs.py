@@ -21,6 +21,7 @@ from salescope.operators.demographics import with_share
 from salescope.operators.ranking import top_k
 from salescope.sources.log_lines import ACCEPTED, classify_log_lines
 from salescope.sources.schemas import LOG_COLUMNS, USER_LOG
+from salescope.sources.workspace import checkpoint_root
 from salescope.streaming.common import (
     DEFAULT_COMPACT_EVERY,
     batch_ids,
@@ -142,7 +143,9 @@ def start_buyers_by_gender(spark: SparkSession, source: str, info: DataFrame, ou
     """
     purchases = filters.filter_action(filters.filter_day(log_stream(spark, source, max_files_per_trigger), day),
                                       codes.PURCHASE)
-    genders = filters.filter_known_gender(info).select("user_id", "gender").distinct()
+    # The static side is derived once when the query starts, not in every micro-batch.
+    checkpoint_root(spark)
+    genders = filters.filter_known_gender(info).select("user_id", "gender").distinct().checkpoint(eager=True)
     pairs = purchases.select("user_id").join(genders, "user_id", "inner").dropDuplicates(["user_id", "gender"])
     counts = pairs.groupBy("gender").agg(F.count(F.lit(1)).alias("buyers"))
 
