@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 TABLES = ("user_log", "user_info", "excluded_users", "train_pairs", "test_pairs", "log_lines")
 
 
-def test_data_root() -> str:
+def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
@@ -39,18 +39,18 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return f"{test_data_root()}/sf0.01"
+    return f"{data_root()}/sf0.01"
 
 
 @pytest.fixture(scope="session")
 def sf0001() -> str:
-    return f"{test_data_root()}/sf0.001"
+    return f"{data_root()}/sf0.001"
 
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """The small table copy with nulls, repeated rows and repeated keys, next to the scale folders."""
-    return f"{test_data_root()}/odd"
+    return f"{data_root()}/odd"
 
 
 def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
