@@ -32,7 +32,9 @@ def exclusion_ids(*raw_lists: DataFrame, column: str = "user_id") -> DataFrame:
     """
     ids = None
     for raw in raw_lists:
-        part = raw.select(parse_long(clean_id_line(F.col(column))).alias("user_id"))
+        # A raw list has one text column: ``column`` when present (tables), else its only one (text files).
+        source = column if column in raw.columns else raw.columns[0]
+        part = raw.select(parse_long(clean_id_line(F.col(source))).alias("user_id"))
         ids = part if ids is None else ids.unionByName(part)
     return ids.where(F.col("user_id").isNotNull()).distinct()
 

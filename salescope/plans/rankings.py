@@ -14,6 +14,7 @@ from salescope.functions.codes import SALE_DAY
 from salescope.operators import cohorts, filters, ranking
 from salescope.plans.common import materialize, run_dir
 from salescope.sources import sinks, tables
+from salescope.sources.log_lines import read_text_lines
 
 TOP_K = 100
 
@@ -95,10 +96,17 @@ def top_young_sellers_sale_day(spark: SparkSession, data_dir: str, day: str = SA
 
 def top_young_sellers_from_list(spark: SparkSession, data_dir: str, day: str = SALE_DAY, k: int = TOP_K,
                                 extra_lists: list[DataFrame] | None = None,
+                                extra_files: list[str] | None = None,
                                 out_dir: str | None = None) -> DataFrame:
-    """The seller ranking leaving out the users named in one or more raw exclusion lists."""
+    """The seller ranking leaving out the users named in one or more raw exclusion lists.
+
+    The received list table is always used; ``extra_files`` (raw text files, one id
+    per line) and ``extra_lists`` (one-column DataFrames) join it as one list.
+    """
     log = tables.user_log(spark, data_dir)
     lists = [tables.excluded_users(spark, data_dir)] + list(extra_lists or [])
+    if extra_files:
+        lists.append(read_text_lines(spark, extra_files))
     excluded = cohorts.exclusion_ids(*lists)
     top = ranking.rank_excluding(filters.engagement_rows(log, day), "seller_id", excluded, k)
     folder = run_dir(spark, "top_young_sellers_from_list", out_dir)

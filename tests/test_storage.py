@@ -135,3 +135,21 @@ def test_jobs_prune_days_of_an_ingested_log(spark, sf001, scratch):
     assert "PartitionFilters: [isnotnull(time_stamp" in plan and "(time_stamp" in plan
     got = normalize(rankings.top_items_sale_day(spark, scratch).collect())
     assert got == normalize(rankings.top_items_sale_day(spark, sf001).collect())
+
+
+def test_several_exclusion_files_rank_as_one_list(spark, sf001, scratch):
+    listed = {r["user_id"] for r in cohorts.exclusion_ids(tables.excluded_users(spark, sf001)).collect()}
+    log = tables.user_log(spark, sf001)
+    extra_users = [r["user_id"] for r in log.where(F.col("time_stamp") == "1111").select("user_id").distinct().limit(40).collect()]
+    # Two made-up extra list files in the raw format: trailing commas, a header and a blank line.
+    a, b = f"{scratch}/extra_a.txt", f"{scratch}/extra_b.txt"
+    with open(a, "w") as f:
+        f.write("user_id\n" + "".join(f"{u},\r\n" for u in extra_users[:20]))
+    with open(b, "w") as f:
+        f.write("".join(f" {u} \n" for u in extra_users[20:]) + "\n")
+    got = rankings.top_young_sellers_from_list(spark, sf001, extra_files=[a, b]).collect()
+    excluded = spark.createDataFrame([(u,) for u in listed | set(extra_users)], "user_id long")
+    from salescope.operators import filters, ranking
+
+    want = ranking.rank_excluding(filters.engagement_rows(log), "seller_id", excluded).collect()
+    assert normalize(got) == normalize(want)
