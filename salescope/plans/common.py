@@ -13,6 +13,6 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` as Parquet at ``path`` and returns the written copy."""
-    df.write.mode("overwrite").parquet(path)
+    """Writes ``df`` as Parquet at a new ``path`` and returns the written copy."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from salescope.operators import model as ml
 from salescope.operators import submission as sub
-from salescope.plans.common import materialize, run_dir
+from salescope.plans.common import run_dir
 from salescope.plans.features import FeatureBuild
 from salescope.sources import sinks, tables
 from salescope.sources.schemas import SCORES
+from salescope.sources.workspace import is_complete, parquet_stage, stage
 
 
 @dataclass
@@ -62,12 +63,11 @@ def _validation(run: FittedRun) -> DataFrame:
 
 
 def _report(spark: SparkSession, run: FittedRun) -> None:
-    """Writes the validation accuracy and (for a forest) the feature importances."""
-    ml.accuracy(_validation(run)).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{run.folder}/accuracy")
-    if hasattr(run.model.stages[-1], "featureImportances"):
-        importances_frame(spark, run).coalesce(1).write.mode("overwrite").option("header", True).csv(
-            f"{run.folder}/importances"
-        )
+    """Writes the validation accuracy and (for a forest) the feature importances, once."""
+    if not is_complete(spark, f"{run.folder}/accuracy"):
+        sinks.write_csv(ml.accuracy(_validation(run)), f"{run.folder}/accuracy", single_file=True)
+    if hasattr(run.model.stages[-1], "featureImportances") and not is_complete(spark, f"{run.folder}/importances"):
+        sinks.write_csv(importances_frame(spark, run), f"{run.folder}/importances", single_file=True)
 
 
 def importances_frame(spark: SparkSession, run: FittedRun) -> DataFrame:
@@ -81,8 +81,8 @@ def _scores_job(spark, data_dir, classifier, out_dir, job):
     scores = _test_scores(run)
     if classifier == "logistic":
         scores = scores.withColumn("prob", ml.strictly_inside_unit("prob"))
-    sinks.write_csv(scores, f"{run.folder}/scores")
-    return sinks.read_csv(spark, f"{run.folder}/scores", SCORES)
+    return stage(spark, f"{run.folder}/scores", lambda: scores, sinks.write_csv,
+                 lambda p: sinks.read_csv(spark, p, SCORES))
 
 
 def repeat_buyer_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 def validation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows and the share whose predicted class equals the label."""
     run = fit_run(spark, data_dir, job="validation_accuracy")
-    return materialize(ml.accuracy(_validation(run)), f"{run.folder}/accuracy")
+    return parquet_stage(spark, f"{run.folder}/accuracy", lambda: ml.accuracy(_validation(run)))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def positive_class_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows with their label, probability of label 1 and predicted class."""
     run = fit_run(spark, data_dir, job="positive_class_probability")
-    return materialize(_validation(run), f"{run.folder}/validation")
+    return parquet_stage(spark, f"{run.folder}/validation", lambda: _validation(run))
 
 
 def test_probability_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +129,8 @@ def test_probability_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scored.select(
         "line_no", "user_id", "merchant_id", F.col("prob_0"), F.col("prob").alias("prob_1"), "prediction"
     )
-    path = f"{run.folder}/probabilities"
-    sinks.write_csv(out, path)
-    return sinks.read_csv(spark, path, out.schema)
+    return stage(spark, f"{run.folder}/probabilities", lambda: out, sinks.write_csv,
+                 lambda p: sinks.read_csv(spark, p, out.schema))
 
 
 def model_comparison(spark: SparkSession, data_dir: str, seed: int = ml.DEFAULT_SEED) -> DataFrame:
@@ -159,11 +158,10 @@ def model_comparison(spark: SparkSession, data_dir: str, seed: int = ml.DEFAULT_
 def submission_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forest scores put back into template line order, written as the submission CSV."""
     run = fit_run(spark, data_dir, out_dir=out_dir, job="submission_file")
-    scores = materialize(_test_scores(run), f"{run.folder}/scores")
+    scores = parquet_stage(spark, f"{run.folder}/line_scores", lambda: _test_scores(run))
     template = tables.test_pairs(spark, data_dir)
-    path = f"{run.folder}/submission"
-    sub.write_submission(sub.align_scores(template, scores), path)
-    return sub.read_submission(spark, path)
+    return stage(spark, f"{run.folder}/submission", lambda: sub.align_scores(template, scores),
+                 sub.write_submission, lambda p: sub.read_submission(spark, p))
 
 
 def submission_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -174,7 +172,7 @@ def submission_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
 def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks the written submission file against its template before upload."""
     run = fit_run(spark, data_dir, job="submission_check")
-    scores = materialize(_test_scores(run), f"{run.folder}/scores")
+    scores = parquet_stage(spark, f"{run.folder}/line_scores", lambda: _test_scores(run))
     template = tables.test_pairs(spark, data_dir)
     path = f"{run.folder}/submission"
     sub.write_submission(sub.align_scores(template, scores), path)

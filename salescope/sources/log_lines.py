@@ -84,7 +84,8 @@ def split_delivery(spark: SparkSession, lines: DataFrame, path: str) -> tuple[Da
 
     Accepted rows land under ``outcome=accepted`` and rejected lines under their
     reason, so the raw lines are read and split a single time however large they
-    are. Returns (accepted log rows, quarantine) read back from the written copy.
+    are. ``path`` must be new. Returns (accepted log rows, quarantine) read back
+    from the written copy.
     """
     classified = classify_log_lines(lines)
     slim = classified.select(
@@ -92,7 +93,7 @@ def split_delivery(spark: SparkSession, lines: DataFrame, path: str) -> tuple[Da
         *LOG_COLUMNS,
         "outcome",
     )
-    slim.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    slim.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     stored_schema = T.StructType(
         USER_LOG.fields + [T.StructField("value", T.StringType()), T.StructField("outcome", T.StringType())]
     )

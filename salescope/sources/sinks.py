@@ -1,4 +1,8 @@
-"""Writers and readers of the text and CSV outputs the jobs publish."""
+"""Writers and readers of the text and CSV outputs the jobs publish.
+
+Writers never replace an existing path: writing to one is an error, so a folder
+handed in by a caller is never cleared. Jobs write into new folders of their own.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from salescope.operators.ordering import with_read_position
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """UTF-8 CSV with a header; nulls become empty fields. One part file on request."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -36,7 +40,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     ``coalesce(1)`` concatenates the sorted partitions in order, so a globally sorted
     input keeps its order while only the final write runs in a single task.
     """
-    lines.coalesce(1).write.mode("overwrite").text(path)
+    lines.coalesce(1).write.mode("errorifexists").text(path)
 
 
 def write_ranked_text(ranking: DataFrame, key: str, path: str) -> None:
@@ -82,7 +86,7 @@ def write_segment_counts(counts: DataFrame, segment: str, n: str, path: str) ->
     (
         counts.select(F.col(segment), F.col(n).cast("string").alias("value"))
         .repartition(F.col(segment))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(segment)
         .text(path)
     )
@@ -94,7 +98,7 @@ def write_id_list(ids: DataFrame, column: str, path: str) -> None:
     The list can be as large as the user base, so it is written in parallel; the
     readers of id lists take a folder of any number of files.
     """
-    ids.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(path)
+    ids.select(F.col(column).cast("string").alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_indexed_csv(df: DataFrame, index: str, path: str) -> None:
@@ -109,7 +113,7 @@ def write_indexed_csv(df: DataFrame, index: str, path: str) -> None:
         .orderBy(index)
         .withColumnRenamed(index, "")
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("emptyValue", "")
         .csv(path)

@@ -79,6 +79,18 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
 
 
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """The committed copy of a stage: ``path`` itself or a finished retry beside it."""
+    path = path.rstrip("/")
+    if is_complete(spark, path):
+        return path
+    parent, name = path.rsplit("/", 1)
+    for sibling in list_subfolders(spark, parent):
+        if sibling.startswith(f"{name}.attempt-") and is_complete(spark, f"{parent}/{sibling}"):
+            return f"{parent}/{sibling}"
+    return None
+
+
 def stage(
     spark: SparkSession,
     path: str,
@@ -90,19 +102,24 @@ def stage(
 
     The write commits atomically through Spark's output committer and leaves a
     ``_SUCCESS`` marker; a rerun after a stop finds the marker and reads the stage
-    back instead of computing it again. The returned DataFrame always reads the
+    back instead of computing it again. An unfinished copy left by a stopped run is
+    never cleared: the new attempt writes to a fresh ``<path>.attempt-<id>`` beside
+    it, and whichever copy finished is read. The returned DataFrame always reads the
     written copy, which also cuts the lineage of later stages.
     """
-    if not is_complete(spark, path):
-        write(build(), path)
-    return read(path)
+    finished = finished_copy(spark, path)
+    if finished is None:
+        target = path if not path_exists(spark, path) else f"{path.rstrip('/')}.attempt-{uuid.uuid4().hex[:12]}"
+        write(build(), target)
+        finished = target
+    return read(finished)
 
 
 def parquet_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame], schema=None) -> DataFrame:
     """A :func:`stage` stored as Parquet."""
 
     def write(df: DataFrame, p: str) -> None:
-        df.write.mode("overwrite").parquet(p)
+        df.write.mode("errorifexists").parquet(p)
 
     def read(p: str) -> DataFrame:
         reader = spark.read.schema(schema) if schema is not None else spark.read

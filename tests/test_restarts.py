@@ -73,3 +73,16 @@ def test_ingest_rerun_after_partial_load_has_every_day_once(spark, odd_dir, scra
     ingest_log(spark, partial.unionByName(partial.where(F.col("time_stamp") == "0511")), path)
     stored = ingest_log(spark, log, path)
     assert normalize(stored.collect()) == normalize(log.collect())
+
+
+def test_stage_retries_beside_an_unfinished_copy(spark, scratch):
+    # A stopped earlier attempt left files but no commit marker.
+    unfinished = f"{scratch}/stage"
+    os.makedirs(unfinished)
+    with open(f"{unfinished}/part-00000-leftover.parquet", "wb") as f:
+        f.write(b"not finished")
+    df = workspace.parquet_stage(spark, unfinished, lambda: spark.range(5))
+    assert sorted(r["id"] for r in df.collect()) == [0, 1, 2, 3, 4]
+    assert os.path.exists(f"{unfinished}/part-00000-leftover.parquet")
+    again = workspace.parquet_stage(spark, unfinished, lambda: spark.range(99))
+    assert again.count() == 5

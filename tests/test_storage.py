@@ -32,9 +32,9 @@ def test_delivery_is_loaded_exactly_once(spark, odd_dir, scratch):
     log = tables.user_log(spark, odd_dir)
     lines = tables.log_lines(spark, odd_dir)
     assert store.load_rows(log, "base")
-    assert store.load_lines(lines, "d1", f"{scratch}/staging")
+    assert store.load_lines(lines, "d1")
     once = store.read().count()
-    assert not store.load_lines(lines, "d1", f"{scratch}/staging")
+    assert not store.load_lines(lines, "d1")
     assert not store.load_rows(log, "base")
     assert store.read().count() == once
     assert store.quarantine().count() > 0
