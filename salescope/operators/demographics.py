@@ -144,3 +144,21 @@ def young_engagement_share(log: DataFrame, excluded: DataFrame, day: str = codes
         F.sum(F.when(F.col("excluded").isNull(), F.col("n")).otherwise(F.lit(0))).alias("n_young"),
     )
     return out.withColumn("young_share", F.col("n_young") / F.col("n_all"))
+
+
+def young_buyers_by(log: DataFrame, excluded: DataFrame, key: str, day: str = codes.SALE_DAY,
+                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per ``key`` value, distinct buyers of the day among users not in ``excluded``.
+
+    Purchases are reduced to distinct (user, key) pairs first; the excluded set is
+    broadcast when its checked count allows, else matched by a shuffle join of
+    those pairs, so no raw purchase row of a hot user crosses the join.
+    """
+    pairs = filters.filter_action(filters.filter_day(log, day), codes.PURCHASE).select("user_id", key).distinct()
+    ids = excluded.select("user_id").distinct()
+    if ids.count() <= max_broadcast_rows:
+        kept = pairs.join(F.broadcast(ids), "user_id", "left_anti")
+    else:
+        marked = ids.withColumn("_excluded", F.lit(True))
+        kept = pairs.join(marked, "user_id", "left").where(F.col("_excluded").isNull()).drop("_excluded")
+    return kept.groupBy(key).agg(F.count(F.lit(1)).alias("young_buyers"))

@@ -104,3 +104,11 @@ def test_both_exclusion_routes_agree(spark, odd_dir):
     share_small = normalize(demographics.young_engagement_share(log, excluded).collect())
     share_large = normalize(demographics.young_engagement_share(log, excluded, max_broadcast_rows=0).collect())
     assert share_small == share_large
+
+
+def test_young_buyer_routes_agree(spark, odd_dir):
+    log = tables.user_log(spark, odd_dir)
+    excluded = cohorts.non_young_users(tables.user_info(spark, odd_dir))
+    small = normalize(demographics.young_buyers_by(log, excluded, "cat_id").collect())
+    large = normalize(demographics.young_buyers_by(log, excluded, "cat_id", max_broadcast_rows=0).collect())
+    assert small == large and small
