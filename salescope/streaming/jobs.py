@@ -25,6 +25,7 @@ from salescope.sources.workspace import checkpoint_root
 from salescope.streaming.common import (
     DEFAULT_COMPACT_EVERY,
     batch_ids,
+    batch_path,
     line_stream,
     log_stream,
     latest_values,
@@ -170,7 +171,9 @@ def start_log_line_ingest(spark: SparkSession, source: str, out_dir: str, once:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = classify_log_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        write_batch(classified.where(F.col("outcome") == ACCEPTED).select(*LOG_COLUMNS), f"{out_dir}/log", batch_id)
+        accepted = classified.where(F.col("outcome") == ACCEPTED).select(*LOG_COLUMNS)
+        # Day folders inside each batch, so readers of the appended log prune by day.
+        accepted.write.mode("overwrite").partitionBy("time_stamp").parquet(batch_path(f"{out_dir}/log", batch_id))
         write_batch(
             classified.where(F.col("outcome") != ACCEPTED).select("value", F.col("outcome").alias("reason")),
             f"{out_dir}/quarantine",
