@@ -64,6 +64,17 @@ def young_buyers_by_category(spark: SparkSession, data_dir: str, day: str = SALE
     return demographics.young_buyers_by(log, excluded, "cat_id", day).select("cat_id", "young_buyers")
 
 
+def young_buyers_by_brand(spark: SparkSession, data_dir: str, day: str = SALE_DAY) -> DataFrame:
+    """Per brand, distinct sale-day buyers among users not known to be over 29.
+
+    Same rules as the category report; purchases of items without a brand form
+    their own group.
+    """
+    log = tables.user_log(spark, data_dir)
+    excluded = cohorts.non_young_users(tables.user_info(spark, data_dir))
+    return demographics.young_buyers_by(log, excluded, "brand_id", day).select("brand_id", "young_buyers")
+
+
 def seller_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant, its labelled sale-day buyers and the share who came back to buy again.
 
@@ -157,13 +168,18 @@ SELECT {key}, n_all, n_young, n_young / n_all AS young_share FROM (
 YOUNG_ENGAGEMENT_SHARE_BY_SELLER_SQL = _young_share_sql("seller_id")
 CATEGORY_YOUNG_ENGAGEMENT_SHARE_SQL = _young_share_sql("cat_id")
 
-YOUNG_BUYERS_BY_CATEGORY_SQL = """
-SELECT cat_id, count(DISTINCT user_id) AS young_buyers FROM user_log
+def _young_buyers_sql(key: str) -> str:
+    return f"""
+SELECT {key}, count(DISTINCT user_id) AS young_buyers FROM user_log
 WHERE time_stamp = '1111' AND action_type = 2
   AND user_id NOT IN (SELECT user_id FROM user_info WHERE age_range IS NULL OR age_range NOT IN (1, 2, 3))
-GROUP BY cat_id
+GROUP BY {key}
 """
 
+
+YOUNG_BUYERS_BY_CATEGORY_SQL = _young_buyers_sql("cat_id")
+YOUNG_BUYERS_BY_BRAND_SQL = _young_buyers_sql("brand_id")
+
 SELLER_REPEAT_RATE_SQL = """
 SELECT merchant_id, count(DISTINCT user_id) AS buyers,
        count(DISTINCT user_id) FILTER (WHERE label = 1) AS repeat_buyers,
