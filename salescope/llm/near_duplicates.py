@@ -30,11 +30,11 @@ from salescope.llm.components import connected_components
 from salescope.llm.tables import corpus_table, saved
 from salescope.llm.words import mix, shingle_set, utf8_texts, word_hashes
 
-SKETCH_SIZE = 256
+SKETCH_SIZE = 192
 # Similarity at which two texts are linked, in hundredths.
 THRESHOLD = 75
 # A chance overlap or estimate may fall this many standard deviations short before a true link is lost.
-SIGMAS = 5.0
+SIGMAS = 4.0
 ROWS_PER_BATCH = 512
 
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
@@ -133,13 +133,32 @@ def _possible(a: str, b: str, size: int) -> Column:
     )
 
 
+def _groups_possible(a: str, b: str, size: int) -> Column:
+    """:func:`_possible` for the members of two groups in a list, by their bounds."""
+    low_a, low_b, high_a, high_b = (F.col(f"{side}.{bound}") for bound in ("low", "high") for side in (a, b))
+    larger = F.least(F.greatest(low_a, low_b), F.lit(size))
+    least = THRESHOLD / 100
+    bound = (
+        F.when((low_a == high_a) & (low_b == high_b), shared_at_least(low_a, low_b, size))
+        .when(F.greatest(high_a, high_b) <= size, shared_at_least(low_a, low_b, size))
+        .otherwise(larger * least - SIGMAS * (size * least * (1 - least)) ** 0.5)
+    )
+    return (
+        (high_a * 100 >= low_b * THRESHOLD)
+        & (high_b * 100 >= low_a * THRESHOLD)
+        & (F.least(F.col(f"{a}.reach"), F.col(f"{b}.reach")) >= bound)
+    )
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, size: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
     sketches = classes.select("node", "n", "sketch")
     union = f"slice(sort_array(array_union(x.sketch, y.sketch)), 1, {size})"
     common = f"size(array_intersect({union}, array_intersect(x.sketch, y.sketch)))"
-    deviation = SIGMAS * (THRESHOLD / 100 * (1 - THRESHOLD / 100) / size) ** 0.5
-    estimated = F.expr(f"{common} >= ({THRESHOLD / 100} - if(x.n + y.n <= {size}, 0, {deviation})) * size({union})")
+    # The union has at least as many values as the larger set; sketches of whole sets do not err.
+    unseen = f"(1 - {size} / greatest(x.n, y.n, {size}) * {THRESHOLD / 100})"
+    error = f"if(x.n + y.n <= {size}, 0, {SIGMAS} * sqrt({THRESHOLD / 100 * (1 - THRESHOLD / 100) / size} * {unseen}))"
+    estimated = F.expr(f"{common} >= ({THRESHOLD / 100} - {error}) * size({union})")
     close = saved(
         pairs.join(sketches.alias("x"), F.col("a") == F.col("x.node"))
         .join(sketches.alias("y"), F.col("b") == F.col("y.node"))
@@ -181,8 +200,11 @@ def _across_groups(lists: DataFrame, size: int) -> DataFrame:
         .select("value", "component", "node", "n", "reach"),
         "members",
     )
-    present = saved(members.select("value", "component").distinct(), "present")
-    meetings = present.alias("p").join(present.alias("q"), F.expr("p.value = q.value and p.component < q.component"))
+    present = members.groupBy("value", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("reach"))
+    present = saved(present, "present")
+    meetings = present.alias("p").join(
+        present.alias("q"), F.expr("p.value = q.value and p.component < q.component") & _groups_possible("p", "q", size)
+    )
     meetings = meetings.select("p.value", F.col("p.component").alias("left"), F.col("q.component").alias("right"))
     x, y = members.alias("x"), members.alias("y")
     return (
@@ -202,13 +224,15 @@ def near_duplicate_groups(documents: DataFrame, size: int = SKETCH_SIZE) -> Data
     its own. Rows that repeat an id and text share one fate. A row without an id is compared
     with nothing: its ``component_id`` is null and it is kept. Other columns are ignored.
     """
-    sketched = saved(document_sketches(documents, size), "sketches")
-    filled = sketched.where("doc_id is not null and n_shingles > 0")
+    # Sketches are large: they are stored for one document of each class only.
     same_set = ["set_a", "set_b"]
+    named = saved(document_sketches(documents, size).drop("sketch"), "sets")
+    filled = named.where("doc_id is not null and n_shingles > 0")
     copies = saved(filled.groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "copies")
     firsts = copies.select("node", *same_set)
     classes = saved(
-        filled.join(firsts.withColumnRenamed("node", "doc_id"), ["doc_id", *same_set], "left_semi")
+        document_sketches(documents, size)
+        .join(firsts.withColumnRenamed("node", "doc_id"), ["doc_id", *same_set], "left_semi")
         .dropDuplicates(["doc_id", *same_set])
         .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch"),
         "classes",
@@ -237,7 +261,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = SKETCH_SIZE) -> Data
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (
-        sketched.select("doc_id", "n_shingles", *same_set)
+        named
         .join(moved, same_set, "left")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
