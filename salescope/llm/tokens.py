@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column, SparkSession
@@ -32,6 +33,6 @@ def short_token_ids(spark: SparkSession, text: str | Column, vocabulary: str | N
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         encoding = _encoding(shared.value)
-        return texts.fillna("").map(lambda text: encoding.encode_to_numpy(text).astype(ID_TYPE).tobytes())
+        return texts.fillna("").map(lambda text: np.array(encoding.encode_ordinary(text), ID_TYPE).tobytes())
 
     return encode(text)
