@@ -24,8 +24,9 @@ from salescope.llm.tables import corpus_table
 from salescope.llm.words import ngram_hashes, utf8_texts, word_hashes
 
 SEED_WORDS = 3
-# Of an item's n-grams, the share that serve as seeds: those that the texts hold least often.
-SEED_SHARE = 0.5
+# An item's n-gram is no seed if the texts hold it this many times as often as the median one:
+# it is a common phrase rather than a trace of the item.
+COMMON_FACTOR = 4
 # Least alignment score of a copy; an exact copy of the whole item has 1.
 MIN_SCORE = 0.5
 ITEMS_PER_BLOCK = 10_000
@@ -62,6 +63,8 @@ def align(windows: np.ndarray, item: np.ndarray) -> np.ndarray:
 def find_copies(words: np.ndarray, index: SeedIndex) -> list[tuple[int | None, float]]:
     """``(item id, score)`` of each item of which the words hold a copy."""
     grams = ngram_hashes(words, SEED_WORDS)
+    if not len(index.hashes):
+        return []
     first = np.searchsorted(index.hashes, grams, "left")
     at = np.flatnonzero(index.hashes[np.minimum(first, len(index.hashes) - 1)] == grams)
     starts: dict[int, set[int]] = defaultdict(set)
@@ -121,7 +124,8 @@ def _seed_index(texts: DataFrame, items: list[tuple[int | None, np.ndarray]]) ->
     hashes, numbers, places = [], [], []
     for number, own in enumerate(grams):
         rarity = np.array([counts.get(int(gram), 0) for gram in own])
-        rarest = np.argsort(rarity, kind="stable")[: math.ceil(len(own) * SEED_SHARE)]
+        held = rarity > 0
+        rarest = np.flatnonzero(held & (rarity <= COMMON_FACTOR * np.median(rarity[held]))) if held.any() else np.zeros(0, int)
         hashes.append(own[rarest])
         places.append(rarest)
         numbers.append(np.full(len(rarest), number))

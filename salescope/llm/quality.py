@@ -114,7 +114,7 @@ def shannon_distance(left: str, right: str) -> Column:
     def shares(name: str) -> str:
         return f"transform({name}, x -> x / nullif(aggregate({name}, 0L, (a, b) -> a + b), 0))"
 
-    part = "if({0} > 0, {0} * log2(2 * {0} / (p + q)), 0)"
+    part = "if({0} = 0, 0, {0} * log2(2 * {0} / (p + q)))"
     divergence = f"aggregate(zip_with({shares(left)}, {shares(right)}, (p, q) -> {part.format('p')} + {part.format('q')}), 0D, (a, b) -> a + b)"
     return F.sqrt(F.greatest(F.lit(0.0), F.expr(divergence) / 2))
 

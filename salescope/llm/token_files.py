@@ -55,11 +55,11 @@ def document_lengths(files: DataFrame, separator: int = END_OF_DOCUMENT, block_t
     everywhere = Window.partitionBy("path")
     blocks = (
         find_separators(files, separator, block_tokens)
-        .withColumn("before", F.coalesce(F.max(F.element_at("ends", -1)).over(earlier), F.lit(-1)))
+        .withColumn("before", F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(-1)))
         .withColumn("first", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)))
         .withColumn("tokens", F.max("scanned_to").over(everywhere))
     )
-    last_end = F.coalesce(F.element_at("ends", -1), F.col("before"))
+    last_end = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.col("before"))
     unfinished = (F.col("scanned_to") == F.col("tokens")) & (last_end < F.col("tokens") - 1)
     ended = F.size("ends")
     ends = F.when(unfinished, F.concat("ends", F.array("tokens"))).otherwise(F.col("ends"))
