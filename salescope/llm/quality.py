@@ -116,7 +116,9 @@ def shannon_distance(left: str, right: str) -> Column:
 
     part = "if({0} = 0, 0, {0} * log2(2 * {0} / (p + q)))"
     divergence = f"aggregate(zip_with({shares(left)}, {shares(right)}, (p, q) -> {part.format('p')} + {part.format('q')}), 0D, (a, b) -> a + b)"
-    return F.sqrt(F.greatest(F.lit(0.0), F.expr(divergence) / 2))
+    half = F.expr(divergence) / 2
+    # Rounding may leave equal histograms just below zero.
+    return F.sqrt(F.when(half < 0, F.lit(0.0)).otherwise(half))
 
 
 def _references(rows: DataFrame) -> DataFrame:
