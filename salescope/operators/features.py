@@ -18,9 +18,6 @@ from salescope.sources.schemas import ACTION_FEATURES, COUNT_FEATURES
 
 PAIR_KEYS = ["user_id", "merchant_id"]
 
-# Largest pair set that is shipped to every executor to trim the log before grouping.
-DEFAULT_PAIR_BROADCAST_ROWS = 1_000_000
-
 
 def pair_log_count():
     return F.count(F.lit(1)).alias("logs")
@@ -55,18 +52,10 @@ def pair_activity_stats(log: DataFrame) -> DataFrame:
     return keyed.groupBy(*PAIR_KEYS).agg(*pair_aggregates())
 
 
-def restrict_to_pairs(log: DataFrame, pairs: DataFrame, max_broadcast_rows: int = DEFAULT_PAIR_BROADCAST_ROWS) -> DataFrame:
-    """Log rows of the wanted pairs only, when the pair set is small enough to ship.
-
-    The distinct pair set is counted first; within the bound it is broadcast and the
-    log is trimmed before any shuffle. Beyond it the log is returned whole: grouping
-    the whole log with map-side partial aggregation and then joining the per-pair
-    result costs less than shuffling every raw log row for a join.
-    """
+def restrict_to_pairs(log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Log rows of the wanted pairs only; Spark chooses the join by the size of the pair set."""
     wanted = pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct()
-    if wanted.count() <= max_broadcast_rows:
-        return log.join(F.broadcast(wanted), ["user_id", "seller_id"], "left_semi")
-    return log
+    return log.join(wanted, ["user_id", "seller_id"], "left_semi")
 
 
 def profile_rows(info: DataFrame) -> DataFrame:
@@ -104,6 +93,16 @@ def train_features(pairs: DataFrame, log: DataFrame, info: DataFrame) -> DataFra
                          ["user_id", "merchant_id", "label"])
 
 
+def one_row_per_label(pairs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The labelled feature rows a model learns from: one for every row of ``pairs``.
+
+    A user with several profiles has several feature rows per pair; the one with the
+    lowest age code, then gender, stands for all of them.
+    """
+    chosen = labelled.groupBy(*PAIR_KEYS).agg(F.min(F.struct("age_range", "gender", *COUNT_FEATURES)).alias("_row"))
+    return pairs.select(*PAIR_KEYS, "label").join(chosen, PAIR_KEYS).select(*PAIR_KEYS, "label", "_row.*")
+
+
 def scoring_features(template: DataFrame, log: DataFrame, info: DataFrame) -> DataFrame:
     """The unlabelled feature table: one row per template line and distinct profile."""
     stats = pair_activity_stats(restrict_to_pairs(log, template))
@@ -111,36 +110,23 @@ def scoring_features(template: DataFrame, log: DataFrame, info: DataFrame) -> Da
                          ["line_no", "user_id", "merchant_id"])
 
 
-def restrict_to_users(log: DataFrame, users: DataFrame, max_broadcast_rows: int = DEFAULT_PAIR_BROADCAST_ROWS) -> DataFrame:
-    """Log rows of the given users when the user set is small enough to ship; else the whole log."""
-    wanted = users.select("user_id").distinct()
-    if wanted.count() <= max_broadcast_rows:
-        return log.join(F.broadcast(wanted), "user_id", "left_semi")
-    return log
-
-
 def pairs_without_history(train: DataFrame, template: DataFrame, log: DataFrame) -> DataFrame:
     """Distinct labelled and template pairs with no log rows, with their row counts.
 
-    ``has_log_user`` tells whether the user has any log row at all. The log is
-    trimmed to the wanted pairs (and then users) before anything is deduplicated.
+    ``has_log_user`` tells whether the user has any log row at all. The distinct pairs
+    that the wanted users have in the log answer both questions.
     """
     tagged = train.select(F.lit("train").alias("source"), "user_id", "merchant_id").unionByName(
         template.select(F.lit("test").alias("source"), "user_id", "merchant_id")
     )
     per_pair = tagged.groupBy("source", "user_id", "merchant_id").agg(F.count(F.lit(1)).alias("rows"))
     log_pairs = (
-        restrict_to_pairs(log, tagged)
+        log.join(tagged.select("user_id").distinct(), "user_id", "left_semi")
         .select("user_id", F.col("seller_id").alias("merchant_id"))
         .distinct()
     )
     missing = per_pair.join(log_pairs, ["user_id", "merchant_id"], "left_anti")
-    log_users = (
-        restrict_to_users(log, tagged)
-        .select("user_id")
-        .distinct()
-        .withColumn("has_log_user", F.lit(True))
-    )
+    log_users = log_pairs.select("user_id").distinct().withColumn("has_log_user", F.lit(True))
     return (
         missing.join(log_users, "user_id", "left")
         .select("source", "user_id", "merchant_id", "rows",

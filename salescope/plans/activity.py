@@ -91,7 +91,9 @@ def seller_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_day():
     """The stored day as ``MMDD``: a day that lost its leading zero ('511') is padded back."""
-    return F.lpad(F.col("time_stamp"), 4, "0")
+    day = F.col("time_stamp")
+    # Padding also cuts, which would turn longer text into a day.
+    return F.when(F.length(day) < 4, F.lpad(day, 4, "0")).otherwise(day)
 
 
 def sale_day_lift_by_seller(spark: SparkSession, data_dir: str, day: str = SALE_DAY) -> DataFrame:
@@ -189,13 +191,13 @@ FROM train_pairs GROUP BY merchant_id
 
 SALE_DAY_LIFT_BY_SELLER_SQL = """
 WITH days AS (
-  SELECT count(DISTINCT d) AS n FROM (SELECT lpad(time_stamp, 4, '0') AS d FROM user_log)
+  SELECT count(DISTINCT d) AS n FROM (SELECT CASE WHEN length(time_stamp) < 4 THEN lpad(time_stamp, 4, '0') ELSE time_stamp END AS d FROM user_log)
   WHERE regexp_full_match(d, '(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])') AND d <> '1111'),
 per_seller AS (
   SELECT seller_id,
          count(*) FILTER (WHERE d = '1111') AS sale_day_rows,
          count(*) FILTER (WHERE d <> '1111') AS other_rows
-  FROM (SELECT seller_id, lpad(time_stamp, 4, '0') AS d FROM user_log WHERE action_type IN (1, 2, 3))
+  FROM (SELECT seller_id, CASE WHEN length(time_stamp) < 4 THEN lpad(time_stamp, 4, '0') ELSE time_stamp END AS d FROM user_log WHERE action_type IN (1, 2, 3))
   WHERE regexp_full_match(d, '(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])')
   GROUP BY seller_id)
 SELECT seller_id, sale_day_rows, other_rows / days.n AS baseline_daily_rows,

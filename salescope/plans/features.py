@@ -13,6 +13,8 @@ The feature CSVs are read back with their declared schema, never inferred.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,10 @@ def _csv_stage(spark: SparkSession, path: str, build, schema) -> DataFrame:
 class FeatureBuild:
     """One resumable build of the profile, pair-statistics and feature tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str):
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str, pair_tables: tuple[str, ...] = ("train_pairs", "test_pairs")):
+        """``pair_tables`` are the pair tables that the run uses; no other is read."""
         self.spark = spark
+        self.pair_tables = pair_tables
         self.data_dir = data_dir
         self.folder = folder.rstrip("/")
 
@@ -42,13 +46,12 @@ class FeatureBuild:
         return _csv_stage(self.spark, f"{self.folder}/profiles", lambda: filters.impute_profiles(info), USER_INFO)
 
     def pair_stats(self) -> DataFrame:
-        """History counts of every pair wanted by the training or scoring tables."""
+        """History counts of every pair of the run's pair tables."""
 
         def build() -> DataFrame:
             log = tables.user_log(self.spark, self.data_dir)
-            wanted = tables.train_pairs(self.spark, self.data_dir).select("user_id", "merchant_id").unionByName(
-                tables.test_pairs(self.spark, self.data_dir).select("user_id", "merchant_id")
-            )
+            pairs = (tables.read_table(self.spark, self.data_dir, name).select(*features.PAIR_KEYS) for name in self.pair_tables)
+            wanted = reduce(DataFrame.unionByName, pairs)
             return features.pair_activity_stats(features.restrict_to_pairs(log, wanted))
 
         return parquet_stage(self.spark, f"{self.folder}/pair_stats", build)
@@ -70,24 +73,25 @@ class FeatureBuild:
         return _csv_stage(self.spark, f"{self.folder}/test_features", build, SCORING_FEATURES)
 
 
-def feature_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> FeatureBuild:
-    return FeatureBuild(spark, data_dir, run_dir(spark, "features", out_dir))
+def feature_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  pair_tables: tuple[str, ...] = ("train_pairs", "test_pairs")) -> FeatureBuild:
+    return FeatureBuild(spark, data_dir, run_dir(spark, "features", out_dir), pair_tables)
 
 
 def train_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The labelled feature table, as written to its CSV and read back typed."""
-    return feature_build(spark, data_dir, out_dir).train_features()
+    return feature_build(spark, data_dir, out_dir, ("train_pairs",)).train_features()
 
 
 def scoring_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The scoring feature table, one row per template line and profile, read back typed."""
-    return feature_build(spark, data_dir, out_dir).test_features()
+    return feature_build(spark, data_dir, out_dir, ("test_pairs",)).test_features()
 
 
 def feature_file_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Builds the labelled feature CSV, then reads it back with the declared types."""
     folder = run_dir(spark, "features", out_dir)
-    FeatureBuild(spark, data_dir, folder).train_features()
+    FeatureBuild(spark, data_dir, folder, ("train_pairs",)).train_features()
     return sinks.read_csv(spark, f"{folder}/train_features", TRAIN_FEATURES)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import model as ml
 from salescope.operators import submission as sub
+from salescope.operators.features import one_row_per_label
 from salescope.plans.common import run_dir
 from salescope.plans.features import FeatureBuild
 from salescope.sources import sinks, tables
@@ -32,17 +33,23 @@ class FittedRun:
     train: DataFrame
     valid: DataFrame
     valid_rows: DataFrame
-    test: DataFrame
+    test: DataFrame | None
     preset: str
 
 
 def fit_run(spark: SparkSession, data_dir: str, classifier: str = "forest", preset: str = "core",
-            seed: int = ml.DEFAULT_SEED, out_dir: str | None = None, job: str = "repeat_buyer") -> FittedRun:
-    """Builds (or resumes) the feature tables, splits them and fits one classifier."""
+            seed: int = ml.DEFAULT_SEED, out_dir: str | None = None, job: str = "repeat_buyer",
+            scoring: bool = True) -> FittedRun:
+    """Builds (or resumes) the feature tables, splits them and fits one classifier.
+
+    Without ``scoring`` the template is neither read nor given features.
+    """
     folder = run_dir(spark, job, out_dir)
-    build = FeatureBuild(spark, data_dir, f"{folder}/features")
+    build = FeatureBuild(spark, data_dir, f"{folder}/features", ("train_pairs", "test_pairs") if scoring else ("train_pairs",))
     labelled = build.train_features()
-    train, valid = ml.split_train_valid(labelled, seed=seed)
+    pairs = tables.train_pairs(spark, data_dir)
+    train, _ = ml.split_train_valid(one_row_per_label(pairs, labelled), seed=seed)
+    _, valid = ml.split_train_valid(labelled, seed=seed)
     train = ml.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     make = ml.CLASSIFIERS[classifier]
     estimator = make(seed=seed) if classifier == "forest" else make()
@@ -50,8 +57,8 @@ def fit_run(spark: SparkSession, data_dir: str, classifier: str = "forest", pres
         fitted = ml.fit(train, estimator, preset)
     finally:
         train.unpersist()
-    valid_rows = ml.with_split(tables.train_pairs(spark, data_dir), seed=seed).where(F.col("split") == "valid")
-    return FittedRun(folder, fitted, train, valid, valid_rows, build.test_features(), preset)
+    valid_rows = ml.with_split(pairs, seed=seed).where(F.col("split") == "valid")
+    return FittedRun(folder, fitted, train, valid, valid_rows, build.test_features() if scoring else None, preset)
 
 
 def _test_scores(run: FittedRun) -> DataFrame:
@@ -106,19 +113,19 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def validation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows and the share whose predicted class equals the label."""
-    run = fit_run(spark, data_dir, job="validation_accuracy")
+    run = fit_run(spark, data_dir, job="validation_accuracy", scoring=False)
     return parquet_stage(spark, f"{run.folder}/accuracy", lambda: ml.accuracy(_validation(run)))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity-based importance of each input of the fitted forest."""
-    run = fit_run(spark, data_dir, job="feature_importances")
+    run = fit_run(spark, data_dir, job="feature_importances", scoring=False)
     return importances_frame(spark, run)
 
 
 def positive_class_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows with their label, probability of label 1 and predicted class."""
-    run = fit_run(spark, data_dir, job="positive_class_probability")
+    run = fit_run(spark, data_dir, job="positive_class_probability", scoring=False)
     return parquet_stage(spark, f"{run.folder}/validation", lambda: _validation(run))
 
 
@@ -136,11 +143,13 @@ def test_probability_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str, seed: int = ml.DEFAULT_SEED) -> DataFrame:
     """Validation accuracy of forest, logistic regression and naive Bayes on each preset."""
     folder = run_dir(spark, "model_comparison")
-    build = FeatureBuild(spark, data_dir, f"{folder}/features")
-    train, valid = ml.split_train_valid(build.train_features(), seed=seed)
+    labelled = FeatureBuild(spark, data_dir, f"{folder}/features", ("train_pairs",)).train_features()
+    pairs = tables.train_pairs(spark, data_dir)
+    train, _ = ml.split_train_valid(one_row_per_label(pairs, labelled), seed=seed)
+    _, valid = ml.split_train_valid(labelled, seed=seed)
     train = ml.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-    valid_rows = ml.with_split(tables.train_pairs(spark, data_dir), seed=seed).where(F.col("split") == "valid")
+    valid_rows = ml.with_split(pairs, seed=seed).where(F.col("split") == "valid")
     rows = []
     try:
         for name, make in ml.CLASSIFIERS.items():

@@ -6,7 +6,7 @@ handed in by a caller is never cleared. Jobs write into new folders of their own
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,19 +34,15 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Writes a one-column DataFrame of strings as one text file, in its current order.
-
-    ``coalesce(1)`` concatenates the sorted partitions in order, so a globally sorted
-    input keeps its order while only the final write runs in a single task.
-    """
-    lines.coalesce(1).write.mode("errorifexists").text(path)
+def write_lines(rows: DataFrame, line: Column, order: str, path: str) -> None:
+    """Writes ``line`` of every row as one text file, sorted by ``order`` in the task that writes it."""
+    ordered = rows.repartition(1).sortWithinPartitions(order)
+    ordered.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_ranked_text(ranking: DataFrame, key: str, path: str) -> None:
     """Writes a ranking as lines ``rank:key,<TAB>n``, best first, in one file."""
-    lines = ranking.orderBy("rank").select(rank_line("rank", key, "n").alias("value"))
-    write_lines(lines, path)
+    write_lines(ranking, rank_line("rank", key, "n"), "rank", path)
 
 
 def write_pair_text(ranking: DataFrame, key: str, path: str, style: str = "tuple") -> None:
@@ -57,7 +53,7 @@ def write_pair_text(ranking: DataFrame, key: str, path: str, style: str = "tuple
         line = F.format_string("%d %d", F.col(key), F.col("n"))
     else:
         raise ValueError(f"unknown line style {style!r}")
-    write_lines(ranking.orderBy("rank").select(line.alias("value")), path)
+    write_lines(ranking, line, "rank", path)
 
 
 RANKED_LINE = r"^\s*([0-9]+):\s*(-?[0-9]+),\s*(-?[0-9]+)\s*$"
@@ -104,15 +100,15 @@ def write_id_list(ids: DataFrame, column: str, path: str) -> None:
 def write_indexed_csv(df: DataFrame, index: str, path: str) -> None:
     """One CSV sorted by ``index``, whose first column is ``index`` written with an empty name.
 
-    The sort runs in parallel on range partitions; ``coalesce(1)`` then concatenates
-    them in order so only the final write is a single task.
+    One file means one writing task; it also sorts, since only the order within a
+    partition is certain to reach the file. The sort spills to disk when rows are many.
     """
     others = [c for c in df.columns if c != index]
     (
         df.select(index, *others)
-        .orderBy(index)
+        .repartition(1)
+        .sortWithinPartitions(index)
         .withColumnRenamed(index, "")
-        .coalesce(1)
         .write.mode("errorifexists")
         .option("header", True)
         .option("emptyValue", "")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.sources.schemas import LOG_LINES, USER_LOG
-from salescope.sources.workspace import is_file, list_subfolders
+from salescope.sources.workspace import is_complete, is_file, list_subfolders
 
 
 def watch_path(spark: SparkSession, path: str) -> str:
@@ -49,9 +49,13 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Ids of the batches written under ``folder``, ascending."""
-    names = list_subfolders(spark, folder)
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+    """Ids of the finished batches under ``folder``, ascending.
+
+    A batch counts once its write has committed: readers see the one before while the
+    next is written, and what a stopped run left half-written is never built upon.
+    """
+    names = [n for n in list_subfolders(spark, folder) if n.startswith("batch_id=")]
+    return sorted(int(n.split("=", 1)[1]) for n in names if is_complete(spark, f"{folder.rstrip('/')}/{n}"))
 
 
 def read_batch(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame:
@@ -62,8 +66,10 @@ def with_batch_column(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
 
-def _read_folder(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(with_batch_column(schema)).parquet(folder)
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType, ids: list[int]) -> DataFrame:
+    """The given batches of ``folder`` with their ``batch_id``."""
+    paths = [batch_path(folder, i) for i in ids]
+    return spark.read.schema(with_batch_column(schema)).option("basePath", folder).parquet(*paths)
 
 
 def latest_values(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType,
@@ -76,16 +82,15 @@ def latest_values(spark: SparkSession, folder: str, keys: list[str], schema: T.S
     snapshot and the changes after it are read.
     """
     values = [f.name for f in schema.fields if f.name not in keys]
-    snapshots = [b for b in batch_ids(spark, f"{folder}/snapshots") if upto is None or b <= upto]
+    # A snapshot of batch ``upto`` itself may be about to be replaced, so it is no base.
+    snapshots = [b for b in batch_ids(spark, f"{folder}/snapshots") if upto is None or b < upto]
     base = snapshots[-1] if snapshots else -1
     changes = [b for b in batch_ids(spark, f"{folder}/changes") if b > base and (upto is None or b <= upto)]
     parts = []
     if snapshots:
         parts.append(read_batch(spark, f"{folder}/snapshots", base, schema).withColumn("batch_id", F.lit(base).cast("long")))
     if changes:
-        parts.append(_read_folder(spark, f"{folder}/changes", schema).where(
-            (F.col("batch_id") > base) & (F.col("batch_id") <= changes[-1])
-        ))
+        parts.append(read_batches(spark, f"{folder}/changes", schema, changes))
     if not parts:
         return spark.createDataFrame([], schema)
     stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

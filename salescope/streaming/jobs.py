@@ -30,7 +30,7 @@ from salescope.streaming.common import (
     log_stream,
     latest_values,
     read_batch,
-    with_batch_column,
+    read_batches,
     write_batch,
     write_changes,
 )
@@ -39,6 +39,7 @@ ITEM_COUNTS = T.StructType([T.StructField("item_id", T.LongType()), T.StructFiel
 RANKING = T.StructType(
     [T.StructField("rank", T.IntegerType()), T.StructField("item_id", T.LongType()), T.StructField("n", T.LongType())]
 )
+QUARANTINE = T.StructType([T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
 DAY_ACTION_COUNTS = T.StructType(
     [
         T.StructField("time_stamp", T.StringType()),
@@ -185,14 +186,14 @@ def start_log_line_ingest(spark: SparkSession, source: str, out_dir: str, once:
 
 
 def read_ingested_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not batch_ids(spark, f"{out_dir}/log"):
+    ids = batch_ids(spark, f"{out_dir}/log")
+    if not ids:
         return spark.createDataFrame([], USER_LOG)
-    return spark.read.schema(with_batch_column(USER_LOG)).parquet(f"{out_dir}/log").select(*LOG_COLUMNS)
+    return read_batches(spark, f"{out_dir}/log", USER_LOG, ids).select(*LOG_COLUMNS)
 
 
 def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not batch_ids(spark, f"{out_dir}/quarantine"):
-        return spark.createDataFrame([], "value string, reason string")
-    return spark.read.schema("value string, reason string, batch_id long").parquet(f"{out_dir}/quarantine").select(
-        "value", "reason"
-    )
+    ids = batch_ids(spark, f"{out_dir}/quarantine")
+    if not ids:
+        return spark.createDataFrame([], QUARANTINE)
+    return read_batches(spark, f"{out_dir}/quarantine", QUARANTINE, ids).select("value", "reason")

@@ -86,3 +86,43 @@ def test_stage_retries_beside_an_unfinished_copy(spark, scratch):
     assert os.path.exists(f"{unfinished}/part-00000-leftover.parquet")
     again = workspace.parquet_stage(spark, unfinished, lambda: spark.range(99))
     assert again.count() == 5
+
+
+@pytest.mark.parametrize("stop_at", ["half-written", "finished"])
+def test_counts_survive_a_stop_at_a_snapshot(spark, sf0001, scratch, monkeypatch, stop_at):
+    staged = split_table(f"{sf0001}/user_log.parquet", f"{scratch}/staged", 5)
+    landing, out = f"{scratch}/landing", f"{scratch}/counts"
+    os.makedirs(landing)
+    for p in staged:
+        os.link(p, f"{landing}/{os.path.basename(p)}")
+    real_write = common.write_batch
+    state = {"stopped": False}
+
+    def stopping_write(df, folder, batch_id):
+        if folder.endswith("snapshots") and batch_id == 2 and not state["stopped"]:
+            state["stopped"] = True
+            if stop_at == "finished":
+                real_write(df, folder, batch_id)
+            else:
+                os.makedirs(common.batch_path(folder, batch_id))
+            raise RuntimeError("stopped at the snapshot")
+        real_write(df, folder, batch_id)
+
+    def run():
+        run_available(jobs.start_daily_action_counts(spark, landing, out, max_files_per_trigger=1, compact_every=2))
+
+    monkeypatch.setattr(common, "write_batch", stopping_write)
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    log = spark.read.parquet(f"{sf0001}/user_log.parquet")
+    assert normalize(jobs.read_daily_action_counts(spark, out).collect()) == normalize(
+        log.groupBy("time_stamp", "action_type").count().collect()
+    )
+
+
+def test_readers_see_the_last_finished_batch(spark, scratch):
+    folder = f"{scratch}/rankings"
+    common.write_batch(spark.createDataFrame([(1, 7, 3)], jobs.RANKING), folder, 0)
+    os.makedirs(f"{folder}/batch_id=1/_temporary")
+    assert [tuple(r) for r in jobs.read_top_items(spark, scratch).collect()] == [(1, 7, 3)]
