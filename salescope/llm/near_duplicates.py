@@ -14,7 +14,9 @@ The inverted lists stay short and few comparisons repeat:
 - Each list first compares its members with one of them, the one with the fewest values
   of its own: the original of edited copies, or the quoted passage by itself. This joins
   large groups with one comparison per member instead of one per pair.
-- Only members that are still in different groups are then compared with each other.
+- Members that are still in different groups are listed again, now under the rarest values of
+  their whole sets. There the least overlap is exact, so edited copies of one original, which
+  share little but what they kept of it, do not meet pair by pair.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ SKETCH_SIZE = 192
 THRESHOLD = 75
 # A chance overlap or estimate may fall this many standard deviations short before a true link is lost.
 SIGMAS = 4.0
+# A sketch size that no set exceeds: the sketch is the whole set, and bounds on overlaps are exact.
+WHOLE_SET = (1 << 31) - 1
 ROWS_PER_BATCH = 512
 
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
@@ -133,20 +137,13 @@ def _possible(a: str, b: str, size: int) -> Column:
     )
 
 
-def _groups_possible(a: str, b: str, size: int) -> Column:
-    """:func:`_possible` for the members of two groups in a list, by their bounds."""
+def _groups_possible(a: str, b: str) -> Column:
+    """:func:`_possible` for the members of two groups in a list of whole sets, by their bounds."""
     low_a, low_b, high_a, high_b = (F.col(f"{side}.{bound}") for bound in ("low", "high") for side in (a, b))
-    larger = F.least(F.greatest(low_a, low_b), F.lit(size))
-    least = THRESHOLD / 100
-    bound = (
-        F.when((low_a == high_a) & (low_b == high_b), shared_at_least(low_a, low_b, size))
-        .when(F.greatest(high_a, high_b) <= size, shared_at_least(low_a, low_b, size))
-        .otherwise(larger * least - SIGMAS * (size * least * (1 - least)) ** 0.5)
-    )
     return (
         (high_a * 100 >= low_b * THRESHOLD)
         & (high_b * 100 >= low_a * THRESHOLD)
-        & (F.least(F.col(f"{a}.reach"), F.col(f"{b}.reach")) >= bound)
+        & (F.least(F.col(f"{a}.reach"), F.col(f"{b}.reach")) >= shared_at_least(low_a, low_b, WHOLE_SET))
     )
 
 
@@ -182,8 +179,8 @@ def _with_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _across_groups(lists: DataFrame, size: int) -> DataFrame:
-    """Pairs of possible partners that share a list but not yet a group."""
+def _members_apart(lists: DataFrame, size: int) -> DataFrame:
+    """List members that may have a partner in the same list but in another group."""
     room = F.col("reach") * ((100 + THRESHOLD) / THRESHOLD) - F.col("n")
     # A member whose list holds nobody small enough or roomy enough for it has no partner there.
     exact = F.col("n") <= size
@@ -194,23 +191,31 @@ def _across_groups(lists: DataFrame, size: int) -> DataFrame:
         F.max("component").alias("last"),
     )
     open_lists = saved(bounds.where("first <> last").drop("first", "last"), "open-lists")
-    members = saved(
+    return (
         lists.join(open_lists, "value")
         .where(~exact | ((F.col("smallest") <= room) & (F.col("n") <= F.col("roomiest"))))
-        .select("value", "component", "node", "n", "reach"),
-        "members",
+        .select("value", "component", "node", "n", "reach")
     )
+
+
+def _across_groups(lists: DataFrame, groups: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """Pairs of possible partners that share a list but not yet a group."""
+    apart = saved(_members_apart(_with_groups(lists, groups), size).select(F.col("node").alias("doc_id")).distinct(), "apart")
+    sets = shingle_sets(documents.join(apart, "doc_id", "left_semi"))
+    whole = saved(sets.select("node", F.size("shingles").cast("long").alias("n"), F.col("shingles").alias("sketch")), "whole-sets")
+    lists = saved(_with_groups(_inverted_lists(whole, WHOLE_SET), groups), "whole-lists")
+    members = saved(_members_apart(lists, WHOLE_SET), "members")
     present = members.groupBy("value", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("reach"))
     present = saved(present, "present")
     meetings = present.alias("p").join(
-        present.alias("q"), F.expr("p.value = q.value and p.component < q.component") & _groups_possible("p", "q", size)
+        present.alias("q"), F.expr("p.value = q.value and p.component < q.component") & _groups_possible("p", "q")
     )
     meetings = meetings.select("p.value", F.col("p.component").alias("left"), F.col("q.component").alias("right"))
     x, y = members.alias("x"), members.alias("y")
     return (
         meetings.alias("m")
         .join(x, F.expr("m.value = x.value and m.left = x.component"))
-        .join(y, F.expr("m.value = y.value and m.right = y.component") & _possible("x", "y", size))
+        .join(y, F.expr("m.value = y.value and m.right = y.component") & _possible("x", "y", WHOLE_SET))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
@@ -248,7 +253,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = SKETCH_SIZE) -> Data
         .distinct()
     )
     links = saved(_confirmed(stars, classes, documents, size), "star-links")
-    rest = _across_groups(_with_groups(lists, connected_components(links)), size)
+    rest = _across_groups(lists, connected_components(links), documents, size)
     links = links.unionAll(saved(_confirmed(rest, classes, documents, size), "more-links"))
     groups = connected_components(links)
 

@@ -40,6 +40,8 @@ def test_groups_match_all_pairs_with_edited_copies_and_a_quoted_passage(spark):
     for base in range(6):
         text = prose(base, 70 + 90 * base)
         rows += [(100 * base + k, edited(text, 100 * base + k, k % 9)) for k in range(25)]
+    # Copies of the longest text with so many edits that about half of them are no longer linked to it.
+    rows += [(3000 + k, edited(text, 3000 + k, 10 + k % 12)) for k in range(36)]
     rows += [(1000 + k, f"{passage} {prose(2000 + k, 5 + 3 * k)}") for k in range(25)]
     rows += [(2000, passage), (2001, passage.upper()), (2002, "a b c"), (2003, "A  b\nc"), (2004, "a b"), (2005, None), (2006, "")]
     got = {r.doc_id: r for r in near_duplicate_groups(table(spark, rows)).collect()}
