@@ -1,9 +1,11 @@
 """Finds passages of benchmark items in training texts, edited copies included.
 
-Word n-grams of an item that are rare in the training texts are its seeds. Where a text
-holds a seed, the words around it are aligned with the item (Smith-Waterman over words), so
-replaced, added and dropped words lower the score but do not hide the copy. Texts never
-move: each task holds the seeds of one block of items, whose size is fixed.
+All word n-grams of an item are its seeds, however often the texts hold them: a copy is
+found or not by its own words, never by how many others there are. Where a text holds a
+seed, the words around it are aligned with the item (Smith-Waterman over words), so
+replaced, added and dropped words lower the score but do not hide the copy. Most places
+that only share a common phrase hold too few of the item's words and are not aligned. Texts
+never move: each task holds the seeds of one block of items, whose size is fixed.
 """
 
 from __future__ import annotations
@@ -15,18 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.tables import corpus_table
-from salescope.llm.words import ngram_hashes, utf8_texts, word_hashes
+from salescope.llm.words import ngram_hashes, word_hashes
 
 SEED_WORDS = 3
-# An item's n-gram is no seed if the texts hold it this many times as often as the median one:
-# it is a common phrase rather than a trace of the item.
-COMMON_FACTOR = 4
 # Least alignment score of a copy; an exact copy of the whole item has 1.
 MIN_SCORE = 0.5
 ITEMS_PER_BLOCK = 10_000
@@ -86,7 +84,11 @@ def find_copies(words: np.ndarray, index: SeedIndex) -> list[tuple[int | None, f
         best = 0.0
         for some in np.array_split(begins, math.ceil(len(begins) / 256)):
             places_in = np.clip(some[:, None] + step + np.arange(width)[None, :], 0, len(padded) - 1)
-            best = max(best, float(align(padded[places_in], item).max()))
+            windows = padded[places_in]
+            # No score exceeds the share of the item's words that a window holds.
+            enough = np.array([np.isin(item, window).sum() >= MIN_SCORE * len(item) for window in windows])
+            if enough.any():
+                best = max(best, float(align(windows[enough], item).max()))
         if best >= MIN_SCORE:
             found.append((item_id, best))
     return sorted(found, key=lambda match: (match[0] is None, match[0] or 0, match[1]))
@@ -101,36 +103,13 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, np.nda
         yield sorted((i for i in hashed if len(i[1]) >= SEED_WORDS), key=lambda i: (i[0] is None, i[0] or 0))
 
 
-def _occurrences(texts: DataFrame, grams: np.ndarray) -> dict[int, int]:
-    """How often the texts hold each n-gram, counted in every task before the sum."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(grams), np.int64)
-        for batch in batches:
-            for text in utf8_texts(batch.column(0)):
-                found = ngram_hashes(word_hashes(text), SEED_WORDS)
-                at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-                np.add.at(totals, at[grams[at] == found], 1)
-        held = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_pydict({"gram": pa.array(held, pa.int64()), "n": pa.array(totals[held], pa.int64())})
-
-    rows = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
-    return {int(grams[row.gram]): row.n for row in rows}
-
-
-def _seed_index(texts: DataFrame, items: list[tuple[int | None, np.ndarray]]) -> SeedIndex:
+def _seed_index(items: list[tuple[int | None, np.ndarray]]) -> SeedIndex:
     grams = [ngram_hashes(words, SEED_WORDS) for _, words in items]
-    counts = _occurrences(texts, np.unique(np.concatenate(grams)))
-    hashes, numbers, places = [], [], []
-    for number, own in enumerate(grams):
-        rarity = np.array([counts.get(int(gram), 0) for gram in own])
-        held = rarity > 0
-        rarest = np.flatnonzero(held & (rarity <= COMMON_FACTOR * np.median(rarity[held]))) if held.any() else np.zeros(0, int)
-        hashes.append(own[rarest])
-        places.append(rarest)
-        numbers.append(np.full(len(rarest), number))
-    order = np.argsort(np.concatenate(hashes), kind="stable")
-    return SeedIndex(items, *(np.concatenate(part)[order] for part in (hashes, numbers, places)))
+    hashes = np.concatenate(grams)
+    numbers = np.repeat(np.arange(len(grams)), [len(own) for own in grams])
+    places = np.concatenate([np.arange(len(own)) for own in grams])
+    order = np.argsort(hashes, kind="stable")
+    return SeedIndex(items, hashes[order], numbers[order], places[order])
 
 
 def _finder(index: Broadcast) -> Callable[[Column], Column]:
@@ -145,16 +124,14 @@ def _finder(index: Broadcast) -> Callable[[Column], Column]:
 def benchmark_copies(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> Column:
     """A column of ``documents``: the benchmark items its text copies, with their scores.
 
-    ``benchmark(item_id, text)`` is taken in blocks of about ``ITEMS_PER_BLOCK`` items, each
-    counted against all texts. Null and empty texts copy nothing; items of fewer than
+    ``benchmark(item_id, text)`` is taken in blocks of about ``ITEMS_PER_BLOCK`` items. Null and empty texts copy nothing; items of fewer than
     ``SEED_WORDS`` words are never found; repeated items count once.
     """
-    texts = documents.select(F.col(text).cast("string"))
     copies = F.array().cast(_COPIES)
     for items in _item_blocks(benchmark):
         if not items:
             continue
-        index = documents.sparkSession.sparkContext.broadcast(_seed_index(texts, items))
+        index = documents.sparkSession.sparkContext.broadcast(_seed_index(items))
         copies = F.concat(copies, _finder(index)(F.col(text).cast("string")))
     return copies
 

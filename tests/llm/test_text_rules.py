@@ -88,6 +88,14 @@ def test_benchmark_copies_survive_edits(spark):
     assert decontamination.uncontaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_many_edited_copies_do_not_hide_each_other(spark):
+    item = prose(700, 40)
+    edited = [" ".join(w if k % 4 != 3 else f"other{i}x{k}" for k, w in enumerate(item.split())) for i in range(12)]
+    docs = table(spark, [(0, item), *[(1 + i, f"{prose(800 + i, 60)} {text} {prose(900 + i, 60)}") for i, text in enumerate(edited)], (50, prose(5, 200))])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.uncontaminated(docs, benchmark).collect()] == [50]
+
+
 def test_alignment_scores():
     item = np.arange(1, 11, dtype=np.uint64)
     gap = np.concatenate([item[:5], np.array([99], np.uint64), item[5:], np.zeros(3, np.uint64)])
