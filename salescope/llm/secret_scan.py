@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from salescope.llm.tables import corpus_table, saved
 
-# A value held by this many owners, or this many repositories, is a widely copied example.
+# A value held by this many owners, or by several owners in this many repositories, is a
+# widely copied example. One owner's value is never one, however often the owner repeats it.
 EXAMPLE_OWNERS = 3
 EXAMPLE_REPOSITORIES = 20
 REDACTED = "[secret]"
@@ -76,11 +77,12 @@ def found_spans(documents: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _examples(candidates: DataFrame) -> DataFrame:
-    """Values that many distinct owners or repositories hold; counted before rows meet."""
+    """Values that many owners, or several in many repositories, hold; counted before rows meet."""
     held = candidates.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
     owned = held.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     counted = owned.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    return counted.where((F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)).select("value")
+    spread = (F.col("owners") > 1) & (F.col("repositories") >= EXAMPLE_REPOSITORIES)
+    return counted.where((F.col("owners") >= EXAMPLE_OWNERS) | spread).select("value")
 
 
 def scanned(documents: DataFrame, columns: list[str], owner: str = "source", repository: str = "doc_id") -> DataFrame:

@@ -64,6 +64,16 @@ def test_secrets_are_told_apart_by_their_owners(spark):
     assert secret_scan.without_live_secrets(docs.limit(0)).columns == docs.columns
 
 
+def test_a_secret_that_one_owner_repeats_stays_live(spark):
+    # Made-up credentials for the test.
+    own, shared = "Zq7rT4kk9LmN2xWvB5cD8fGh", "Hn3pQ8ss5VbK7yUwJ6tR2mXe"
+    texts = [(i, f"see {own} here", "en", "site1", 0) for i in range(30)]
+    texts += [(100 + i, f"see {shared} here", "en", f"site{i % 2}", 0) for i in range(30)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string, n_chars long")
+    clean = {r.doc_id: r.text for r in secret_scan.without_live_secrets(docs).collect()}
+    assert all(clean[i] == "see [secret] here" and clean[100 + i] == f"see {shared} here" for i in range(30))
+
+
 def test_shards_hold_every_row_and_grow_into_the_new_one_only(spark):
     docs = table(spark, [*odd_texts(), *[(i, "same text") for i in range(100, 1000)]])
     rows = sharding.shuffled_shards(docs, shards=4, bucket_bytes=4000).collect()
