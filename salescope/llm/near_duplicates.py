@@ -183,7 +183,8 @@ def _members_apart(lists: DataFrame, size: int) -> DataFrame:
     """List members that may have a partner in the same list but in another group."""
     room = F.col("reach") * ((100 + THRESHOLD) / THRESHOLD) - F.col("n")
     # A member whose list holds nobody small enough or roomy enough for it has no partner there.
-    exact = F.col("n") <= size
+    # That is certain only if every possible partner's sketch is its whole set, like its own.
+    exact = F.col("n") * 100 <= THRESHOLD * size
     bounds = lists.groupBy("value").agg(
         F.min("n").alias("smallest"),
         F.max(F.when(exact, room).otherwise(F.lit(float("inf")))).alias("roomiest"),

@@ -50,6 +50,17 @@ def test_groups_match_all_pairs_with_edited_copies_and_a_quoted_passage(spark):
     assert all(r.kept == (i == expected[i]) and r.n_shingles == len(shingles(dict(rows)[i])) for i, r in got.items())
 
 
+def test_a_text_that_fits_its_sketch_meets_a_longer_partner_whose_passages_others_quote(spark):
+    rows = []
+    for base in range(0, 30, 10):
+        text, filler = prose(5000 + base, 194), prose(7000 + base, 190)
+        rows += [(base, text), (base + 1, f"{text} {prose(6000 + base, 60)}")]
+        # Texts that quote a part each stand first in every list that holds the two above.
+        rows += [(base + 2 + part, f"{' '.join(text.split()[48 * part : 48 * part + 52])} {filler}") for part in range(4)]
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table(spark, rows)).collect()}
+    assert got == all_pairs(rows) and got[1] == 0
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = table(spark, odd_texts()).selectExpr("*", "1 as node", "2 as component", "3 as kept")
     rows = near_duplicate_groups(docs).collect()
