@@ -15,12 +15,13 @@ from salescope.llm.byte_bpe import SPLIT_PATTERN, read_ranks, vocabulary_path
 # The first id after the vocabulary, free for the end of a document.
 END_OF_DOCUMENT = 50_256
 ID_TYPE = "<u2"
+# The split pattern as the tokenizer libraries write it.
+PLAIN_SPLIT_PATTERN = SPLIT_PATTERN.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
 
 
 @lru_cache(maxsize=2)
 def _encoding(vocabulary: tuple[tuple[bytes, int], ...]) -> tiktoken.Encoding:
-    pattern = SPLIT_PATTERN.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=dict(vocabulary), special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PLAIN_SPLIT_PATTERN, mergeable_ranks=dict(vocabulary), special_tokens={})
 
 
 def short_token_ids(spark: SparkSession, text: str | Column, vocabulary: str | None = None) -> Column:
