@@ -72,3 +72,9 @@ def age_band(column: str = "age_range") -> Column:
         .when(age.isin(7, 8), F.lit(OLDEST_BAND))
         .cast("int")
     )
+
+
+def full_day(column: str = "time_stamp") -> Column:
+    """The stored day, with the leading zero put back where only three digits are left ('511')."""
+    day = F.col(column)
+    return F.when(day.rlike(r"^[0-9]{3}\z"), F.concat(F.lit("0"), day)).otherwise(day)

@@ -8,7 +8,7 @@ every row's position is its partition's offset plus its index within the partiti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.sources.workspace import checkpoint_root
@@ -50,3 +50,29 @@ def with_read_position(df: DataFrame, name: str = "line_no") -> DataFrame:
     """
     tagged = df.withColumn("_read", F.monotonically_increasing_id())
     return with_row_index(tagged, "_read", name=name).drop("_read")
+
+
+BLOCK_ROWS = 4096
+
+
+def with_running_totals(df: DataFrame, group: str, order: list[Column], value: str, rank: str, total: str) -> DataFrame:
+    """Numbers each group's rows from 1 as ``rank`` and sums ``value`` up to each row as ``total``.
+
+    No task holds a whole group: rows are summed in blocks of the global order, and a
+    window over one row per group and block carries the sums on. ``order`` should tell the
+    rows of a group apart.
+    """
+    indexed = with_row_index(df.withColumn("_order", F.struct(F.col(group), *order)), "_order", "_row").drop("_order")
+    blocks = indexed.withColumn("_block", F.floor(F.col("_row") / BLOCK_ROWS))
+    keys = [group, "_block"]
+    sums = blocks.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(
+        *keys, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before")
+    )
+    within = Window.partitionBy(*keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        blocks.withColumn("_count", F.count(F.lit(1)).over(within)).withColumn("_total", F.sum(value).over(within))
+        .join(before, keys)
+        .select(*df.columns, (F.col("_count") + F.col("_rows_before")).cast("int").alias(rank), (F.col("_total") + F.col("_sum_before")).alias(total))
+    )

@@ -202,7 +202,9 @@ def repeat_rate_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The same results stated in SQL for DuckDB over the tables as views; the tests compare the jobs with them.
 
-PAIR_ACTIVITY_STATS_SQL = """
+
+def pair_activity_stats_sql(log: str) -> str:
+    return f"""
 SELECT user_id, seller_id AS merchant_id, count(*) AS logs,
        count(DISTINCT coalesce(CAST(item_id AS VARCHAR), '<null>')) AS items,
        count(DISTINCT coalesce(CAST(cat_id AS VARCHAR), '<null>')) AS categories,
@@ -211,9 +213,12 @@ SELECT user_id, seller_id AS merchant_id, count(*) AS logs,
        count(*) FILTER (WHERE action_type = 1) AS carts,
        count(*) FILTER (WHERE action_type = 2) AS purchase,
        count(*) FILTER (WHERE action_type = 3) AS favorite
-FROM user_log GROUP BY user_id, seller_id
+FROM {log} GROUP BY user_id, seller_id
 """
 
+
+PAIR_ACTIVITY_STATS_SQL = pair_activity_stats_sql("user_log")
+
 IMPUTE_PROFILES_SQL = """
 SELECT user_id, coalesce(age_range, 0) AS age_range, coalesce(gender, 2) AS gender FROM user_info
 """

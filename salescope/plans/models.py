@@ -14,9 +14,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.operators import evaluation
 from salescope.operators import model as ml
 from salescope.operators import submission as sub
 from salescope.operators.features import one_row_per_label
+from salescope.operators.ordering import with_running_totals
 from salescope.plans.common import run_dir
 from salescope.plans.features import FeatureBuild
 from salescope.sources import sinks, tables
@@ -129,6 +131,29 @@ def positive_class_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_stage(spark, f"{run.folder}/validation", lambda: _validation(run))
 
 
+def repeat_buyer_gain_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many of the real repeat buyers are reached by contacting only the best-scored validation pairs.
+
+    The exact area under the ROC curve of the same rows is written next to the curve, as
+    ``roc_area``.
+    """
+    run = fit_run(spark, data_dir, job="repeat_buyer_gain_curve", scoring=False, out_dir=out_dir)
+    validation = parquet_stage(spark, f"{run.folder}/validation", lambda: _validation(run))
+    ordered = evaluation.best_first(validation)
+    stage(spark, f"{run.folder}/roc_area", lambda: evaluation.roc_area(ordered), lambda df, p: sinks.write_csv(df, p, single_file=True),
+          lambda p: sinks.read_csv(spark, p))
+    return parquet_stage(spark, f"{run.folder}/gain_curve", lambda: evaluation.gain_curve(ordered))
+
+
+def merchant_target_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each merchant's template users, most likely to come back first, with the returns to expect."""
+    scores = repeat_buyer_scores(spark, data_dir, out_dir)
+    # A pair has one score, on however many template lines it stands.
+    pairs = scores.groupBy("merchant_id", "user_id").agg(F.max("prob").alias("prob"))
+    ranked = with_running_totals(pairs, "merchant_id", [(-F.col("prob")).alias("prob"), F.col("user_id")], "prob", "rank", "expected_returns")
+    return ranked.select("merchant_id", "rank", "user_id", "prob", "expected_returns")
+
+
 def test_probability_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both class probabilities and the predicted class for every template line."""
     run = fit_run(spark, data_dir, job="test_probability_vectors")

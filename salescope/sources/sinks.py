@@ -20,12 +20,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("errorifexists").option("header", True).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+# No text holds this, so that only fields without quotes are missing ones.
+NO_TEXT = "\0"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, keep_empty: bool = False) -> DataFrame:
     """Reads a headed CSV with a declared schema (all strings when none is given).
 
-    Empty fields read as null.
+    Empty fields read as null; with ``keep_empty``, those in quotes read as empty text.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("nullValue", NO_TEXT if keep_empty else "")
     return (reader.schema(schema) if schema is not None else reader).csv(path)
 
 
