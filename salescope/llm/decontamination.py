@@ -1,33 +1,40 @@
 """Finds passages of benchmark items in training texts, edited copies included.
 
-All word n-grams of an item are its seeds, however often the texts hold them: a copy is
-found or not by its own words, never by how many others there are. Where a text holds a
-seed, the words around it are aligned with the item (Smith-Waterman over words), so
-replaced, added and dropped words lower the score but do not hide the copy. Most places
-that only share a common phrase hold too few of the item's words and are not aligned. Texts
-never move: each task holds the seeds of one block of items, whose size is fixed.
+Word n-grams of an item are its seeds. Where a text holds a seed, the words around it are
+aligned with the item (Smith-Waterman over words), so replaced, added and dropped words lower
+the score but do not hide the copy.
+
+Seeds are rare: an n-gram that many texts hold by chance is none. What counts as chance are
+only places where no other n-gram of the item stands nearby, so copies never make their own
+words common, however many there are. Texts never move: each task holds the seeds of one
+block of items, whose size is bounded, and there is one pass over the texts for each block.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.tables import corpus_table
-from salescope.llm.words import ngram_hashes, word_hashes
+from salescope.llm.tables import corpus_table, saved
+from salescope.llm.words import ngram_hashes, utf8_texts, word_hashes
 
 SEED_WORDS = 3
 # Least alignment score of a copy; an exact copy of the whole item has 1.
 MIN_SCORE = 0.5
-ITEMS_PER_BLOCK = 10_000
+BLOCK_BYTES = 4 << 20
+# An n-gram that stands alone in more than this share of the texts is a common phrase.
+COMMON_SHARE = 0.001
+# Each item keeps at least this many seeds, its rarest ones.
+LEAST_SEEDS = 8
 MATCH, MISMATCH, GAP = 2, -1, 1
 
 _COPIES = "array<struct<item_id: bigint, score: double>>"
@@ -35,12 +42,17 @@ _COPIES = "array<struct<item_id: bigint, score: double>>"
 
 @dataclass
 class SeedIndex:
-    """Items as word hashes, and their seeds sorted by hash."""
+    """Items as word hashes, and their seeds sorted by hash: each with its item, its place there, and how many are equal."""
 
     items: list[tuple[int | None, np.ndarray]]
     hashes: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    same: np.ndarray
+    # Half the length of each item, in words; the words of all items, and where those of each start.
+    step: np.ndarray
+    words: np.ndarray
+    ends: np.ndarray
 
 
 def align(windows: np.ndarray, item: np.ndarray) -> np.ndarray:
@@ -58,37 +70,79 @@ def align(windows: np.ndarray, item: np.ndarray) -> np.ndarray:
     return best / (MATCH * len(item))
 
 
+def _hits(words: np.ndarray, index: SeedIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each seed found in the words: its number in the index, its place, and the step at which its copy starts.
+
+    Seeds of one copy agree on where it starts but for added and dropped words, so starts are
+    taken in steps of half an item.
+    """
+    grams = ngram_hashes(words, SEED_WORDS)
+    first = np.searchsorted(index.hashes, grams, "left")
+    at = np.flatnonzero(index.hashes[np.minimum(first, len(index.hashes) - 1)] == grams) if len(index.hashes) else first[:0]
+    count = index.same[first[at]]
+    before = np.cumsum(count) - count
+    seeds = np.repeat(first[at] - before, count) + np.arange(count.sum())
+    places = np.repeat(at, count)
+    return seeds, places, (places - index.place[seeds]) // index.step[index.item[seeds]]
+
+
+def lone_grams(words: np.ndarray, index: SeedIndex) -> np.ndarray:
+    """The distinct n-grams that stand in the words without any further words of their items nearby."""
+    seeds, places, starts = _hits(words, index)
+    if not len(seeds):
+        return index.hashes[:0]
+    order = np.lexsort((starts, index.item[seeds]))
+    item, start, place = index.item[seeds][order], starts[order], places[order]
+    # Seeds of one item whose copies start within a step of each other belong together. If they
+    # reach over more words than overlapping n-grams of one phrase do, they are a copy's.
+    first = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (start[1:] - start[:-1] > 1)))
+    reach = np.maximum.reduceat(place, first) - np.minimum.reduceat(place, first)
+    copied = np.repeat(reach >= 2 * SEED_WORDS, np.diff(np.append(first, len(place))))
+    grams = index.hashes[seeds][order]
+    return np.setdiff1d(grams[~copied], grams[copied])
+
+
+def _worth_aligning(words: np.ndarray, index: SeedIndex, number: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Which windows hold enough of their item's words: no score exceeds the share of those words.
+
+    A window is given by the number of its item and the place in the text where it begins.
+    """
+    order = np.argsort(words, kind="stable")
+    own, first = np.unique(words[order], return_index=True)
+    size = len(words) + 1
+    # Every word of the text as one number that orders it by word, then by place.
+    keys = np.repeat(np.arange(len(own)), np.diff(np.append(first, len(words)))) * size + order
+    length = index.ends[number + 1] - index.ends[number]
+    before = np.cumsum(length) - length
+    wanted = index.words[np.arange(length.sum()) + np.repeat(index.ends[number] - before, length)]
+    word = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
+    start = np.repeat(np.clip(begin, 0, len(words)), length)
+    stop = np.repeat(np.clip(begin + length + 3 * index.step[number], 0, len(words)), length)
+    following = np.append(keys, len(own) * size)[np.searchsorted(keys, word * size + start)]
+    held = (own[word] == wanted) & (following < word * size + stop)
+    return np.add.reduceat(held.astype(np.int64), before) >= MIN_SCORE * length
+
+
 def find_copies(words: np.ndarray, index: SeedIndex) -> list[tuple[int | None, float]]:
     """``(item id, score)`` of each item of which the words hold a copy."""
-    grams = ngram_hashes(words, SEED_WORDS)
-    if not len(index.hashes):
+    seeds, _, starts = _hits(words, index)
+    if not len(seeds):
         return []
-    first = np.searchsorted(index.hashes, grams, "left")
-    at = np.flatnonzero(index.hashes[np.minimum(first, len(index.hashes) - 1)] == grams)
-    starts: dict[int, set[int]] = defaultdict(set)
-    for place, seed in zip(at.tolist(), first[at].tolist()):
-        while seed < len(index.hashes) and index.hashes[seed] == grams[place]:
-            number = int(index.item[seed])
-            # Seeds of one copy agree on where it starts but for added and dropped words.
-            step = max(1, len(index.items[number][1]) // 2)
-            starts[number].add((place - int(index.place[seed])) // step)
-            seed += 1
+    places = np.unique(np.stack([index.item[seeds], starts]), axis=1)
+    places = places[:, _worth_aligning(words, index, places[0], (places[1] - 1) * index.step[places[0]])]
+    numbers, edges = np.unique(places[0], return_index=True)
     found = []
-    for number, places in starts.items():
+    for number, own in zip(numbers.tolist(), np.split(places[1], edges[1:])):
         item_id, item = index.items[number]
-        step = max(1, len(item) // 2)
+        step = int(index.step[number])
         width = len(item) + 3 * step
-        begins = (np.array(sorted(places)) - 1) * step
+        begins = (own - 1) * step
         # Windows reach beyond the text at its ends; no word has hash 0 there.
         padded = np.concatenate([np.zeros(step, np.uint64), words, np.zeros(width + step, np.uint64)])
         best = 0.0
         for some in np.array_split(begins, math.ceil(len(begins) / 256)):
-            places_in = np.clip(some[:, None] + step + np.arange(width)[None, :], 0, len(padded) - 1)
-            windows = padded[places_in]
-            # No score exceeds the share of the item's words that a window holds.
-            enough = np.array([np.isin(item, window).sum() >= MIN_SCORE * len(item) for window in windows])
-            if enough.any():
-                best = max(best, float(align(windows[enough], item).max()))
+            windows = padded[np.clip(some[:, None] + step + np.arange(width)[None, :], 0, len(padded) - 1)]
+            best = max(best, float(align(windows, item).max()))
         if best >= MIN_SCORE:
             found.append((item_id, best))
     return sorted(found, key=lambda match: (match[0] is None, match[0] or 0, match[1]))
@@ -96,20 +150,62 @@ def find_copies(words: np.ndarray, index: SeedIndex) -> list[tuple[int | None, f
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, np.ndarray]]]:
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").distinct()
-    count = max(1, math.ceil(items.count() / ITEMS_PER_BLOCK))
+    count = (items.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BLOCK_BYTES + 1
     for block in range(count):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).collect()
         hashed = [(row.item_id, word_hashes(row.text.encode())) for row in rows]
-        yield sorted((i for i in hashed if len(i[1]) >= SEED_WORDS), key=lambda i: (i[0] is None, i[0] or 0))
+        own = sorted((i for i in hashed if len(i[1]) >= SEED_WORDS), key=lambda i: (i[0] is None, i[0] or 0))
+        if own:
+            yield own
+
 
+def seed_index(items: list[tuple[int | None, np.ndarray]], lone: dict[int, int] | None = None, common: float = 0) -> SeedIndex:
+    """The seeds of the items: all their n-grams, but for those that stand alone in more than ``common`` texts.
 
-def _seed_index(items: list[tuple[int | None, np.ndarray]]) -> SeedIndex:
+    ``lone`` says in how many texts each n-gram stands alone. Of every item, the
+    ``LEAST_SEEDS`` n-grams with the lowest numbers stay.
+    """
     grams = [ngram_hashes(words, SEED_WORDS) for _, words in items]
     hashes = np.concatenate(grams)
     numbers = np.repeat(np.arange(len(grams)), [len(own) for own in grams])
     places = np.concatenate([np.arange(len(own)) for own in grams])
+    if lone:
+        counts = np.array([lone.get(gram, 0) for gram in hashes.astype(np.int64).tolist()])
+        order = np.lexsort((counts, numbers))
+        rank = np.empty(len(order), np.int64)
+        rank[order] = places
+        kept = (counts <= common) | (rank < LEAST_SEEDS)
+        hashes, numbers, places = hashes[kept], numbers[kept], places[kept]
     order = np.argsort(hashes, kind="stable")
-    return SeedIndex(items, hashes[order], numbers[order], places[order])
+    hashes = hashes[order]
+    same = np.searchsorted(hashes, hashes, "right") - np.searchsorted(hashes, hashes, "left")
+    step = np.array([max(1, len(words) // 2) for _, words in items])
+    words = np.concatenate([words for _, words in items])
+    ends = np.cumsum([0, *(len(own) for _, own in items)])
+    return SeedIndex(items, hashes, numbers[order], places[order], same, step, words, ends)
+
+
+def _rare_seeds(documents: DataFrame, items: list[tuple[int | None, np.ndarray]], text: str) -> SeedIndex:
+    """The seeds of one block of items, after a pass over the texts that counts their n-grams."""
+    every = documents.sparkSession.sparkContext.broadcast(seed_index(items))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = every.value
+        texts, counts = 0, np.zeros(len(index.hashes), np.int64)
+        for batch in batches:
+            for data in utf8_texts(batch.column(0)):
+                texts += 1
+                counts[np.searchsorted(index.hashes, lone_grams(word_hashes(data), index))] += 1
+        found = np.flatnonzero(counts)
+        # The number of texts stands in a row without an n-gram.
+        grams = pa.array([None, *index.hashes[found].astype(np.int64).tolist()], pa.int64())
+        yield pa.RecordBatch.from_arrays([grams, pa.array([texts, *counts[found].tolist()], pa.int64())], names=["gram", "texts"])
+
+    counted = documents.select(F.col(text).cast("string")).mapInArrow(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts"))
+    counted = saved(counted, "lone-ngrams")
+    common = COMMON_SHARE * (counted.where("gram is null").agg(F.sum("texts")).first()[0] or 0)
+    # No more rows than the block has n-grams.
+    return seed_index(items, {row.gram: row.texts for row in counted.where(F.col("gram").isNotNull() & (F.col("texts") > common)).collect()}, common)
 
 
 def _finder(index: Broadcast) -> Callable[[Column], Column]:
@@ -121,28 +217,34 @@ def _finder(index: Broadcast) -> Callable[[Column], Column]:
     return find
 
 
-def benchmark_copies(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> Column:
-    """A column of ``documents``: the benchmark items its text copies, with their scores.
+def benchmark_copies(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> Iterator[Column]:
+    """For each block of ``benchmark(item_id, text)``, a column of ``documents``: the items its text copies, with scores.
 
-    ``benchmark(item_id, text)`` is taken in blocks of about ``ITEMS_PER_BLOCK`` items. Null and empty texts copy nothing; items of fewer than
-    ``SEED_WORDS`` words are never found; repeated items count once.
+    Each column is for a pass of its own, so that no task holds two blocks. Null and empty
+    texts copy nothing; items of fewer than ``SEED_WORDS`` words are never found; repeated
+    items count once.
     """
-    copies = F.array().cast(_COPIES)
     for items in _item_blocks(benchmark):
-        if not items:
-            continue
-        index = documents.sparkSession.sparkContext.broadcast(_seed_index(items))
-        copies = F.concat(copies, _finder(index)(F.col(text).cast("string")))
-    return copies
+        index = documents.sparkSession.sparkContext.broadcast(_rare_seeds(documents, items, text))
+        yield _finder(index)(F.col(text).cast("string"))
 
 
 def uncontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that copy no benchmark item, unchanged."""
-    return documents.where(F.size(benchmark_copies(documents, benchmark)) == 0)
+    clean = None
+    for copies in benchmark_copies(documents, benchmark):
+        # A further block searches only what the blocks before it have left.
+        clean = (documents if clean is None else saved(clean, "clean-documents")).where(F.size(copies) == 0)
+    return documents if clean is None else clean
+
+
+def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id, item_id, score`` for every benchmark passage that a row of ``documents`` copies."""
+    found = [documents.select("doc_id", F.inline(copies)) for copies in benchmark_copies(documents, benchmark)]
+    none = documents.select("doc_id", F.inline(F.array().cast(_COPIES))).limit(0)
+    return reduce(DataFrame.unionAll, found) if found else none
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id, item_id, score`` for every benchmark passage that a document copies."""
-    documents = corpus_table(spark, data_dir, "documents")
-    copies = benchmark_copies(documents, corpus_table(spark, data_dir, "benchmark"))
-    return documents.select("doc_id", F.explode(copies).alias("copy")).select("doc_id", "copy.item_id", "copy.score")
+    """The benchmark passages in all documents of the corpus."""
+    return leaks(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))

@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from salescope.llm import byte_bpe, decontamination, quality, secret_scan, sharding, toxicity
+from salescope.llm.words import word_hashes
 from tests.llm.corpus import odd_texts, prose, table
 
 
@@ -92,10 +93,10 @@ def test_benchmark_copies_survive_edits(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     edited = " ".join(w if k % 8 else "changed" for k, w in enumerate(items[1][1].split()) if k % 13 != 5)
     docs = table(spark, [(1, f"{prose(1, 300)} {items[0][1]} {prose(2, 90)}"), (2, f"{prose(3, 50)} {edited}"), (3, prose(4, 500)), *[(50, t) for _, t in odd_texts()]])
-    copies = docs.select("doc_id", F.explode(decontamination.benchmark_copies(docs, benchmark)).alias("c")).collect()
-    assert sorted((r.doc_id, r.c.item_id) for r in copies) == [(1, 0), (2, 1)]
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()) == [(1, 0), (2, 1)]
     assert {r.doc_id for r in decontamination.uncontaminated(docs, benchmark).collect()} == {3, 50}
     assert decontamination.uncontaminated(docs, benchmark.limit(0)).count() == docs.count()
+    assert decontamination.leaks(docs, benchmark.limit(0)).count() == decontamination.leaks(docs.limit(0), benchmark).count() == 0
 
 
 def test_many_edited_copies_do_not_hide_each_other(spark):
@@ -106,6 +107,39 @@ def test_many_edited_copies_do_not_hide_each_other(spark):
     assert [r.doc_id for r in decontamination.uncontaminated(docs, benchmark).collect()] == [50]
 
 
+def test_copies_match_an_alignment_of_all_texts_with_all_items(spark, monkeypatch):
+    items = [(i, prose(600 + i, 12 + 6 * i)) for i in range(12)]
+    phrase = "the river and the stone"
+    items = [(i, f"{phrase} {text}") for i, text in items]
+    texts = []
+    for k in range(120):
+        copy = [w if (k * 7 + at * 5) % 11 >= k % 5 else f"new{at}" for at, w in enumerate(items[k % 12][1].split())]
+        texts.append((k, f"{prose(k, 40)} {' '.join(copy) if k % 3 else phrase} {prose(k + 300, 50)}"))
+    expected = set()
+    for doc, text in texts:
+        for item, passage in items:
+            words, own = word_hashes(text.encode()), word_hashes(passage.encode())
+            if (score := decontamination.align(words[None, :], own)[0]) >= decontamination.MIN_SCORE:
+                expected.add((doc, item, round(float(score), 6)))
+    docs, benchmark = table(spark, texts), spark.createDataFrame(items, "item_id long, text string")
+    # One block, and about six, each with a pass of its own.
+    for size in (decontamination.BLOCK_BYTES, 600):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        rows = decontamination.leaks(docs, benchmark).collect()
+        assert {(r.doc_id, r.item_id, round(r.score, 6)) for r in rows} == expected and len(expected) > 60
+        assert {r.doc_id for r in decontamination.uncontaminated(docs, benchmark).collect()} == {k for k, _ in texts} - {e[0] for e in expected}
+
+
+def test_common_phrases_are_no_seeds():
+    items = [(i, word_hashes(f"one two three four {prose(i, 30)}".encode())) for i in range(3)]
+    every = decontamination.seed_index(items)
+    phrase = word_hashes(f"{prose(50, 20)} one two three four {prose(51, 20)}".encode())
+    lone = decontamination.lone_grams(phrase, every)
+    assert len(lone) == 2 and not len(decontamination.lone_grams(items[1][1], every))
+    rare = decontamination.seed_index(items, dict.fromkeys(lone.astype(np.int64).tolist(), 90), 5)
+    assert len(rare.hashes) == len(every.hashes) - 6 and not np.isin(lone, rare.hashes).any()
+
+
 def test_alignment_scores():
     item = np.arange(1, 11, dtype=np.uint64)
     gap = np.concatenate([item[:5], np.array([99], np.uint64), item[5:], np.zeros(3, np.uint64)])
