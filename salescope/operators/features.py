@@ -2,9 +2,10 @@
 
 All eight history counts come from one aggregation over the log keyed by
 (user_id, seller_id): the row count and the four action counts are plain partial
-sums, and the three distinct counts (items, categories, days) are planned by Spark
-as one expand-and-deduplicate step, so the log is scanned once. Distinct values are
-counted with ``count_distinct(struct(c))`` so a null value counts as one value.
+sums, and the three distinct counts (items, categories, days) are the sizes of sets.
+Each task deduplicates its rows first, so the log is scanned once and shuffled as at
+most one record per row, and a very busy pair arrives as a few sets. These hold distinct
+values only: no more than the merchant's items, the categories and the days.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ def pair_log_count():
 
 def pair_distinct_count(column: str, name: str):
     """Distinct values of ``column`` in the pair's history, null counting as one value."""
-    return F.count_distinct(F.struct(F.col(column))).alias(name)
+    missing = F.max(F.col(column).isNull().cast("int"))
+    return (F.size(F.collect_set(column)) + missing).cast("long").alias(name)
 
 
 def pair_action_count(code: int, name: str):
