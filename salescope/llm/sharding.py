@@ -43,9 +43,11 @@ def shuffled_shards(documents: DataFrame, shards: int = SHARDS, seed: int = SEED
         F.pmod(spread, F.lit(buckets)).alias("bucket"),
         F.struct(key.alias("key"), spread.alias("spread"), F.struct("*").alias("row")).alias("item"),
     )
+    # A task gets about four buckets, however many there are, as it may hold all of them at once.
+    parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards * buckets // 4 + 1)
     # Sorted items and buckets make the seeded shuffle repeatable when a task runs again.
     filled = (
-        scattered.repartition("shard", "bucket")
+        scattered.repartition(parts, "shard", "bucket")
         .groupBy("shard", "bucket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .sortWithinPartitions("shard", "bucket")

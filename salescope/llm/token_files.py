@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.files import open_file
+from salescope.llm.tables import saved
 from salescope.llm.tokens import END_OF_DOCUMENT, ID_TYPE
 
 BLOCK_TOKENS = 1 << 22
@@ -51,14 +52,17 @@ def document_lengths(files: DataFrame, separator: int = END_OF_DOCUMENT, block_t
     The separator is not counted. Two separators in a row enclose a document without tokens;
     tokens after the last separator are a document that has not ended. Empty files have none.
     """
+    blocks = saved(find_separators(files, separator, block_tokens), "separators")
+    # The scan over the blocks of a file carries three numbers for each; their separators stay where they are.
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     everywhere = Window.partitionBy("path")
-    blocks = (
-        find_separators(files, separator, block_tokens)
-        .withColumn("before", F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(-1)))
-        .withColumn("first", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)))
-        .withColumn("tokens", F.max("scanned_to").over(everywhere))
+    scan = blocks.select("path", "block", F.try_element_at("ends", F.lit(-1)).alias("last"), F.size("ends").alias("found"), "scanned_to").select(
+        "path", "block",
+        F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("before"),
+        F.coalesce(F.sum("found").over(earlier), F.lit(0)).alias("first"),
+        F.max("scanned_to").over(everywhere).alias("tokens"),
     )
+    blocks = blocks.join(saved(scan, "block-starts"), ["path", "block"])
     last_end = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.col("before"))
     unfinished = (F.col("scanned_to") == F.col("tokens")) & (last_end < F.col("tokens") - 1)
     ended = F.size("ends")
