@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
 import zlib
 
 import numpy as np
@@ -75,6 +77,38 @@ def test_a_secret_that_one_owner_repeats_stays_live(spark):
     assert all(clean[i] == "see [secret] here" and clean[100 + i] == f"see {shared} here" for i in range(30))
 
 
+def spans_by_search(text):
+    """What the base patterns find, by plain searches."""
+    assigned = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [("assign", assigned, 2, 8), ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32)]
+    return sorted(
+        (m.start(), rank, m.end(), kind)
+        for rank, (kind, pattern, group, least) in enumerate(kinds) for m in re.finditer(pattern, text) if len(m[group]) >= least
+    )
+
+
+def test_long_lists_of_secrets_equal_a_plain_search(spark):
+    # Made-up credentials for the test: assigned values that overlap hexadecimal ones, between other words.
+    draw = random.Random(3)
+
+    def part():
+        value = hashlib.sha256(draw.randbytes(8)).hexdigest()
+        return draw.choice([value[:40], f"password = {value[:33]}", f"Token:{value[:5]}", f"AKIA{value[:14].upper()}", f"aB3{value[:25]}-Z", "é😀"])
+
+    texts = [" ".join(part() for _ in range(n)) for n in (0, 1, 255, 256, 257, 900)]
+    docs = table(spark, list(enumerate(texts)))
+    for row in secret_scan.scanned(docs, ["doc_id"]).collect():
+        assert [(s.start, s.rank, s.end, s.kind) for s in row.base] == spans_by_search(texts[row.row.doc_id])
+        assert all(own.end <= s.start or s.end <= own.start for own in row.live if own.kind == "owned" for s in row.base)
+    live = {r.row.doc_id: r.live for r in secret_scan.scanned(docs, ["doc_id"]).collect()}
+    for row in secret_scan.without_live_secrets(docs).collect():
+        text, at, expected = texts[row.doc_id], 0, []
+        for span in live[row.doc_id]:
+            expected += [text[at : span.start], "[secret]"] if span.start >= at else []
+            at = max(at, span.end)
+        assert row.text == "".join(expected) + text[at:]
+
+
 def test_shards_hold_every_row_and_grow_into_the_new_one_only(spark):
     docs = table(spark, [*odd_texts(), *[(i, "same text") for i in range(100, 1000)]])
     rows = sharding.shuffled_shards(docs, shards=4, bucket_bytes=4000).collect()
