@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.operators.ordering import with_row_index
+from salescope.operators.ordering import with_row_index, with_running_totals
 
 
 def best_first(scored: DataFrame) -> DataFrame:
@@ -45,3 +45,14 @@ def roc_area(ordered: DataFrame) -> DataFrame:
     p, negatives = F.col("positives"), F.col("rows") - F.col("positives")
     # Positives in first places would have these positions; each place lost is a negative row in front.
     return sums.select("rows", "positives", (1 - F.try_divide(F.col("places") - p * (p - 1) / 2, p * negatives)).alias("area"))
+
+
+def roc_area_by_group(scored: DataFrame, group: str) -> DataFrame:
+    """Per group: ``rows``, ``positives`` and the exact ``area`` under the ROC curve, null with one class only."""
+    ties = scored.groupBy(group, "prob").agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") != 1).alias("negatives"))
+    ranked = with_running_totals(ties, group, [F.col("prob")], "negatives", "rank", "so_far")
+    # A positive row beats the negative ones that score lower, and half of those that score the same.
+    beaten = F.sum(F.col("p") * (F.col("so_far") - F.col("negatives") / 2))
+    sums = ranked.groupBy(group).agg(F.sum("p").alias("positives"), F.sum("negatives").alias("negatives"), beaten.alias("beaten"))
+    area = F.try_divide("beaten", F.col("positives") * F.col("negatives"))
+    return sums.select(group, (F.col("positives") + F.col("negatives")).alias("rows"), "positives", area.alias("area"))

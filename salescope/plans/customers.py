@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.codes import SALE_DAY
-from salescope.operators import baskets, loyalty, segments
+from salescope.operators import baskets, competitors, gender, history, loyalty, segments
 from salescope.plans.common import materialize, run_dir
 from salescope.sources import tables
+from salescope.sources.workspace import parquet_stage
 
 
 def items_bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -46,6 +47,34 @@ def pair_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.pair_context(pairs, _daily_activity(spark, data_dir, "pair_context_features"))
 
 
+def monthly_training_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each month's buyers of each merchant, their history until then, and whether they bought again the next month."""
+    folder = run_dir(spark, "monthly_training_pairs", out_dir)
+    return history.monthly_pairs(parquet_stage(spark, f"{folder}/monthly", lambda: history.monthly_activity(tables.user_log(spark, data_dir))))
+
+
+def sales_lost_to_competitors(spark: SparkSession, data_dir: str, day: str = SALE_DAY, k: int = 10) -> DataFrame:
+    """For each seller, the competitors from whom its interested users bought the same kind of goods on the sale day."""
+    interest = competitors.interest_and_sales(tables.user_log(spark, data_dir), day)
+    return competitors.lost_to_competitors(materialize(interest, f"{run_dir(spark, 'sales_lost_to_competitors')}/interest"), k)
+
+
+def unknown_gender_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every user of the log with the known and the predicted gender.
+
+    The share of known users predicted right is written next to the result, as ``accuracy``.
+    """
+    folder = run_dir(spark, "unknown_gender_predictions", out_dir)
+    known = gender.known_genders(tables.user_info(spark, data_dir))
+    users = parquet_stage(
+        spark, f"{folder}/users", lambda: gender.user_categories(tables.user_log(spark, data_dir)).join(known, "user_id", "left")
+    )
+    result = parquet_stage(spark, f"{folder}/predictions", lambda: gender.predicted_genders(users))
+    right = (F.col("known_gender") == F.col("predicted_gender")).cast("double")
+    parquet_stage(spark, f"{folder}/accuracy", lambda: result.agg(F.count("known_gender").alias("users"), F.avg(right).alias("accuracy")))
+    return result
+
+
 # The same results stated in SQL for DuckDB over the tables as views; the tests compare the jobs with them.
 
 ITEMS_BOUGHT_TOGETHER_SQL = """
@@ -102,3 +131,32 @@ SELECT p.user_id, p.merchant_id, coalesce(u.logs, 0), coalesce(u.merchants, 0),
        coalesce(m.logs, 0), coalesce(m.users, 0), coalesce(m.buyers, 0), coalesce(m.repeat_buyers, 0)
 FROM pairs p LEFT JOIN users u USING (user_id) LEFT JOIN merchants m USING (merchant_id)
 """
+
+MONTHLY_TRAINING_PAIRS_SQL = f"""
+WITH log AS (
+  SELECT user_id, seller_id AS merchant_id, item_id, cat_id, action_type, day, CAST(day[1:2] AS INTEGER) AS month
+  FROM (SELECT *, {_FULL_DAY} AS day FROM user_log) WHERE regexp_full_match(day, '(0[1-9]|1[0-2])[0-9][0-9]')),
+bought AS (SELECT DISTINCT month, user_id, merchant_id FROM log WHERE action_type = 2)
+SELECT b.month, b.user_id, b.merchant_id,
+       CAST((b.month + 1, b.user_id, b.merchant_id) IN (SELECT (month, user_id, merchant_id) FROM bought) AS INTEGER) AS label,
+       count(*) AS logs, count(DISTINCT item_id) + CAST(bool_or(item_id IS NULL) AS INTEGER) AS items,
+       count(DISTINCT cat_id) + CAST(bool_or(cat_id IS NULL) AS INTEGER) AS categories, count(DISTINCT day) AS browse,
+       count(*) FILTER (WHERE action_type = 0) AS clicks, count(*) FILTER (WHERE action_type = 1) AS carts,
+       count(*) FILTER (WHERE action_type = 2) AS purchase, count(*) FILTER (WHERE action_type = 3) AS favorite
+FROM bought b JOIN log l ON l.user_id = b.user_id AND l.merchant_id = b.merchant_id AND l.month <= b.month
+WHERE b.month < (SELECT max(month) FROM log) GROUP BY b.month, b.user_id, b.merchant_id
+"""
+
+SALES_LOST_TO_COMPETITORS_SQL = f"""
+WITH days AS (SELECT *, {_FULL_DAY} AS day FROM user_log WHERE cat_id IS NOT NULL),
+interest AS (
+  SELECT DISTINCT user_id, cat_id, seller_id FROM days WHERE regexp_full_match(day, '[0-9]{{4}}') AND day BETWEEN '0101' AND '1111'),
+sold AS (SELECT DISTINCT user_id, cat_id, seller_id FROM days WHERE time_stamp = '1111' AND action_type = 2),
+losses AS (
+  SELECT DISTINCT i.user_id, i.seller_id, s.seller_id AS competitor_id
+  FROM (SELECT * FROM interest EXCEPT SELECT * FROM sold) i JOIN sold s USING (user_id, cat_id)),
+users AS (SELECT seller_id, count(DISTINCT user_id) AS users FROM losses GROUP BY seller_id),
+counts AS (SELECT seller_id, competitor_id, count(*) AS lost_users FROM losses GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY lost_users DESC, competitor_id) AS rank FROM counts)
+SELECT seller_id, rank, competitor_id, lost_users, lost_users / users FROM ranked JOIN users USING (seller_id) WHERE rank <= 10
+"""

@@ -7,23 +7,29 @@ otherwise. Each job fits its model once and uses that one fit for every output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.functions import codes
 from salescope.operators import evaluation
 from salescope.operators import model as ml
 from salescope.operators import submission as sub
 from salescope.operators.features import one_row_per_label
 from salescope.operators.ordering import with_running_totals
 from salescope.plans.common import run_dir
+from salescope.plans.customers import monthly_training_pairs
 from salescope.plans.features import FeatureBuild
+from salescope.plans.ingest import pair_stats_refresh
 from salescope.sources import sinks, tables
+from salescope.sources.log_lines import parse_log_lines
 from salescope.sources.schemas import SCORES
-from salescope.sources.workspace import is_complete, parquet_stage, stage
+from salescope.sources.workspace import is_complete, parquet_stage, stage, write_marker
 
 
 @dataclass
@@ -154,6 +160,66 @@ def merchant_target_list(spark: SparkSession, data_dir: str, out_dir: str | None
     return ranked.select("merchant_id", "rank", "user_id", "prob", "expected_returns")
 
 
+def _month_scores(rows: DataFrame, month: int, seed: int) -> DataFrame:
+    """The rows of one month, scored by a forest fitted on all earlier ones."""
+    earlier, scored = rows.where(F.col("month") < month), rows.where(F.col("month") == month)
+    classes = earlier.agg(F.min("label"), F.max("label")).first()
+    if classes[0] == classes[1]:
+        # Only one answer has been seen so far.
+        scored = scored.withColumn("prob", F.lit(float(classes[0])))
+    else:
+        # Rows are dealt and ordered by their keys, so later months of the log cannot change the fit.
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        train = earlier.repartition(parts, "user_id", "merchant_id").sortWithinPartitions("month", "user_id", "merchant_id").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            scored = ml.score_pairs(ml.fit(train, ml.random_forest(seed=seed)), scored)
+        finally:
+            train.unpersist()
+    return scored.select("month", "user_id", "merchant_id", "label", "prob")
+
+
+def repeat_buyer_backtest(spark: SparkSession, data_dir: str, seed: int = ml.DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
+    """Each month's buyers scored by a model that has seen only earlier months.
+
+    The area under the ROC curve of each month is written next to the scores, as ``roc_area``.
+    """
+    folder = run_dir(spark, "repeat_buyer_backtest", out_dir)
+    rows = parquet_stage(spark, f"{folder}/pairs", lambda: monthly_training_pairs(spark, data_dir, folder))
+    months = sorted(row.month for row in rows.select("month").distinct().collect())
+    none = rows.limit(0).select("month", "user_id", "merchant_id", "label", F.lit(0.0).alias("prob"))
+    scores = reduce(DataFrame.unionByName, [
+        parquet_stage(spark, f"{folder}/scores/{month:02d}", lambda month=month: _month_scores(rows, month, seed)) for month in months[1:]
+    ], none)
+    stage(spark, f"{folder}/roc_area", lambda: evaluation.roc_area_by_group(scores, "month"),
+          lambda df, p: sinks.write_csv(df, p, single_file=True), lambda p: sinks.read_csv(spark, p))
+    return scores
+
+
+def stored_model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model stored at ``path``, fitted and stored first if there is none."""
+
+    def write(model: PipelineModel, target: str) -> None:
+        model.save(target)
+        write_marker(spark, f"{target}/_SUCCESS")
+
+    return stage(spark, path, fit, write, PipelineModel.load)
+
+
+def score_new_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Everyone who bought in the new raw line delivery, scored by the stored model for coming back to that merchant.
+
+    The model is fitted without the delivery. With the same ``out_dir`` it is only loaded, and
+    the stored history counts take in a delivery once.
+    """
+    folder = run_dir(spark, "score_new_purchases", out_dir)
+    model = stored_model(spark, f"{folder}/model", lambda: fit_run(spark, data_dir, scoring=False, out_dir=f"{folder}/fit").model)
+    delivered = parse_log_lines(tables.log_lines(spark, data_dir))
+    buyers = delivered.where(codes.is_action(codes.PURCHASE)).select("user_id", F.col("seller_id").alias("merchant_id")).distinct()
+    history = pair_stats_refresh(spark, data_dir, out_dir=f"{folder}/history").select("user_id", "merchant_id", *ml.preset_columns("core"))
+    scored = ml.score_pairs(model, history.join(buyers, ["user_id", "merchant_id"], "left_semi"))
+    return parquet_stage(spark, f"{folder}/scores", lambda: scored.drop("prob_0", "prediction"))
+
+
 def test_probability_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both class probabilities and the predicted class for every template line."""
     run = fit_run(spark, data_dir, job="test_probability_vectors")
