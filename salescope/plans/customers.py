@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.codes import SALE_DAY
-from salescope.operators import baskets, competitors, gender, history, loyalty, segments
+from salescope.operators import baskets, competitors, gender, history, loyalty, recommendations, segments
 from salescope.plans.common import materialize, run_dir
 from salescope.sources import tables
 from salescope.sources.workspace import parquet_stage
@@ -59,6 +59,13 @@ def sales_lost_to_competitors(spark: SparkSession, data_dir: str, day: str = SAL
     return competitors.lost_to_competitors(materialize(interest, f"{run_dir(spark, 'sales_lost_to_competitors')}/interest"), k)
 
 
+def merchant_recommendations(spark: SparkSession, data_dir: str, day: str = SALE_DAY, k: int = 10) -> DataFrame:
+    """For every user, the k merchants they have not bought from yet but most likely will on ``day``."""
+    folder = run_dir(spark, "merchant_recommendations")
+    visits = materialize(recommendations.visited_merchants(tables.user_log(spark, data_dir), day), f"{folder}/visits")
+    return recommendations.filled_up(materialize(recommendations.similar_merchants(visits, k), f"{folder}/similar"), visits, k)
+
+
 def unknown_gender_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every user of the log with the known and the predicted gender.
 
