@@ -1,23 +1,20 @@
 """Bounded-memory approximate summaries of the log.
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and quantiles
-its Greenwald-Khanna summary (``percentile_approx``); both merge per-task sketches.
-Heavy hitters use Misra-Gries summaries: each task folds its rows, batch by batch,
-into at most ``capacity`` counters, and the per-task summaries are merged by adding
-counters and subtracting the (capacity+1)-th largest, which keeps every estimate
-within N/(capacity+1) below the true count.
+its Greenwald-Khanna summary (``percentile_approx``); frequent values use its frequent-items
+summary (``approx_top_k``). All three merge per-task sketches of bounded size.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions import codes
 from salescope.operators import filters
 from salescope.operators.ranking import top_k
-from salescope.sources.workspace import checkpoint_root
 
 
 def approx_distinct_by(df: DataFrame, key: str, value: str, rsd: float, name: str) -> DataFrame:
@@ -37,54 +34,19 @@ def approx_quantiles(values: DataFrame, column: str, probabilities, accuracy: in
     )
 
 
-def misra_gries_partition(key: str, capacity: int):
-    """A ``mapInPandas`` function folding a task's keys into a Misra-Gries summary.
+def heavy_hitters(df: DataFrame, key: str, k: int, epsilon: float) -> DataFrame:
+    """The ``k`` most frequent ``key`` values with counts that are off by at most ``epsilon`` of all rows.
 
-    The function only needs pandas on the executors: everything else it uses is
-    defined inside it.
+    Every value with a larger share than that is found if ``k`` leaves room for it.
     """
-
-    def fold(batches):
-        def reduce(counters):
-            # Keep at most ``capacity`` counters by subtracting the (capacity+1)-th largest.
-            if len(counters) <= capacity:
-                return counters
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            return counters[counters > cut] - cut
-
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[key].value_counts(dropna=True).astype("int64")
-            counters = reduce(counters.add(counts, fill_value=0).astype("int64"))
-        yield pd.DataFrame({key: counters.index.astype("int64"), "n_est": counters.values.astype("int64")})
-
-    return fold
-
-
-def heavy_hitters(df: DataFrame, key: str, capacity: int) -> DataFrame:
-    """Misra-Gries estimates of the most frequent ``key`` values (underestimates).
-
-    Every estimate lies in [c - N/(capacity+1), c]; any value with a count above
-    N/(capacity+1) is present. Memory per task is O(capacity + batch size).
-    """
-    partial = df.select(key).mapInPandas(
-        misra_gries_partition(key, capacity), schema=f"{key} long, n_est long"
-    )
-    # At most capacity rows per task: checkpointed so the log is scanned and folded once.
-    checkpoint_root(df.sparkSession)
-    merged = partial.groupBy(key).agg(F.sum("n_est").alias("n_est")).checkpoint(eager=True)
-    # The (capacity+1)-th largest merged counter: one bounded top-k, one scalar back.
-    tail = merged.orderBy(F.desc("n_est")).limit(capacity + 1).agg(
-        F.count(F.lit(1)).alias("k"), F.min("n_est").alias("cut")
-    ).first()
-    cut = int(tail["cut"]) if tail["k"] > capacity else 0
-    return merged.where(F.col("n_est") > F.lit(cut)).select(key, (F.col("n_est") - F.lit(cut)).alias("n_est"))
+    # The summary errs by at most 3.5 rows in as many as the values it tracks.
+    tracked = math.ceil(3.5 / epsilon)
+    top = df.agg(F.call_function("approx_top_k", F.col(key), F.lit(k), F.lit(max(k, tracked))).alias("top"))
+    return top.select(F.inline("top")).toDF(key, "n_est")
 
 
 def approx_top_engagement(log: DataFrame, key: str = "item_id", day: str = codes.SALE_DAY,
                           k: int = 100, epsilon: float = 0.001) -> DataFrame:
     """Approximate top-k keys by the day's engagement rows in one bounded-memory pass."""
     rows = filters.not_null(filters.engagement_rows(log, day), key)
-    capacity = int(1.0 / epsilon)
-    estimates = heavy_hitters(rows, key, capacity)
-    return top_k(estimates, key, k, n="n_est")
+    return top_k(heavy_hitters(rows, key, k, epsilon), key, k, n="n_est")

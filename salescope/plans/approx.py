@@ -17,7 +17,7 @@ PAIR_ACTIVITY_PROBABILITIES = (0.5, 0.9, 0.99, 0.999)
 
 def approx_top_items_sale_day(spark: SparkSession, data_dir: str, day: str = SALE_DAY, k: int = 100,
                               epsilon: float = 0.001) -> DataFrame:
-    """Approximate top-k items by the day's engagement rows (Misra-Gries, error epsilon*N)."""
+    """Approximate top-k items by the day's engagement rows (frequent-items summary, error epsilon*N)."""
     return sketches.approx_top_engagement(tables.user_log(spark, data_dir), "item_id", day, k, epsilon)
 
 

@@ -15,14 +15,13 @@ def test_heavy_hitters_bounds_against_brute_force(spark):
     # Made-up skewed keys: a few heavy values over a long tail, spread over many tasks.
     rows = [(i % 7 if i % 3 == 0 else (i * 7919) % 5000,) for i in range(60_000)]
     df = spark.createDataFrame(rows, "item_id long").repartition(16)
-    capacity = 100
-    est = {r["item_id"]: r["n_est"] for r in sketches.heavy_hitters(df, "item_id", capacity).collect()}
+    est = {r["item_id"]: r["n_est"] for r in sketches.heavy_hitters(df, "item_id", 100, 0.01).collect()}
     exact = {r["item_id"]: r["count"] for r in df.groupBy("item_id").count().collect()}
     n = len(rows)
-    bound = n / (capacity + 1)
-    assert len(est) <= capacity
+    bound = 0.01 * n
+    assert len(est) <= 100
     for key, value in est.items():
-        assert exact[key] - bound <= value <= exact[key]
+        assert exact[key] - bound <= value <= exact[key] + bound
     for key, count in exact.items():
         if count > bound:
             assert key in est
