@@ -1,9 +1,10 @@
 """Quality rules for documents: repetition, and distance from the language's usual text.
 
-A document's characters and common words are counted as histograms. The same histograms
-over all documents of its language, but for those that fail the plain rules, are the
-reference. Jensen-Shannon distance compares the two; texts too short for a steady histogram
-are not judged by it.
+A document's characters and its language's common words are counted as histograms. The same
+histograms over all documents of that language, but for those that fail the plain rules, are
+the reference. Jensen-Shannon distance compares the two; texts too short for a steady histogram
+are not judged by it. The common words are those that stand in most documents of a language,
+so any language of the corpus has its own.
 """
 
 from __future__ import annotations
@@ -26,13 +27,9 @@ MIN_WORDS_COMMON = 200
 MAX_CHARACTER_DISTANCE = 0.33
 MAX_COMMON_DISTANCE = 0.65
 
-# The most common words of each language, in alphabetical order.
-COMMON_WORDS = {
-    "de": ["das", "den", "der", "die", "ein", "ist", "mit", "nicht", "und", "von", "zu"],
-    "en": ["a", "and", "for", "in", "is", "it", "of", "that", "the", "to", "was", "with"],
-    "es": ["con", "de", "del", "el", "en", "la", "los", "que", "se", "un", "una", "y"],
-    "fr": ["dans", "de", "des", "du", "en", "est", "et", "la", "le", "les", "que", "une"],
-}
+# Words in each language's list, and the words tracked at once to find them.
+COMMON_WORDS = 12
+TRACKED_WORDS = 10_000
 _SPACE = r"\x20\x09-\x0D"
 # Classes counted among what is neither a lower-case ASCII letter nor white space.
 _CHARACTER_CLASSES = {"upper": "A-Z", "digit": "0-9", "symbol": "#*$%&|<>", "mark": ".,;:!?'\"()-"}
@@ -54,20 +51,36 @@ def _repeated_words(words: str) -> Column:
     return windows
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """Each row as ``row``, with the counts of its text; a null text has no words."""
+def common_words(documents: DataFrame) -> DataFrame:
+    """For each ``language``, null included, the words that most of its documents hold, as ``listed``.
+
+    A word is written in letters alone and counts once a document, so long or repetitive texts
+    weigh no more than others. The summary of a task has a fixed size, whatever the vocabulary.
+    """
+    words = F.filter(F.array_distinct(F.split(F.lower(F.col("text").cast("string")), f"[{_SPACE}]+")), lambda word: word.rlike(r"^\p{L}+\z"))
+    held = documents.select(F.col("lang").cast("string").alias("language"), F.explode(words).alias("word"))
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(COMMON_WORDS), F.lit(TRACKED_WORDS))
+    return held.groupBy("language").agg(top.alias("top")).select("language", F.sort_array("top.item").alias("listed"))
+
+
+def measured(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each row as ``row``, with the counts of its text; a null text has no words.
+
+    ``listed`` is the result of :func:`common_words`.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(F.struct("*").alias("row"), text.alias("text"))
+    rows = rows.join(listed, F.col("row.lang").cast("string").eqNullSafe(F.col("language")), "left").drop("language")
     words = F.filter(F.split("text", f"[{_SPACE}]+"), lambda word: word != "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     other = F.regexp_replace("text", f"[a-z{_SPACE}]+", "")
     rows = rows.select(
-        "row", words.alias("words"), lines.alias("lines"), other.alias("other"),
+        "row", "listed", words.alias("words"), lines.alias("lines"), other.alias("other"),
         F.length(F.regexp_replace("text", f"[{_SPACE}]+", "")).alias("word_chars"),
     )
     count = {name: F.length(F.regexp_replace("other", f"[^{kind}]+", "")) for name, kind in _CHARACTER_CLASSES.items()}
     rows = rows.select(
-        "row", "words", "word_chars",
+        "row", "listed", "words", "word_chars",
         F.size("words").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.length("other").alias("n_other"),
@@ -82,9 +95,7 @@ def measured(documents: DataFrame) -> DataFrame:
         "(i < size(windows) - 1 and shiftright(w, bits) = shiftright(windows[i + 1], bits))), "
         "w -> w - shiftleft(shiftright(w, bits), bits)))"
     )
-    lists = F.create_map(*(F.lit(x) for lang, words in COMMON_WORDS.items() for x in (lang, words)))
-    every = sorted({word for words in COMMON_WORDS.values() for word in words})
-    common = F.filter(F.transform("words", F.lower), lambda word: word.isin(every))
+    common = F.filter(F.transform("words", F.lower), lambda word: F.array_contains("listed", word))
     rows = rows.select(
         "row", "n_words", "word_chars", F.col("symbol").alias("n_symbols"), "n_dup_lines", places.alias("places"),
         F.array(
@@ -93,7 +104,7 @@ def measured(documents: DataFrame) -> DataFrame:
             *_CHARACTER_CLASSES,
         ).alias("characters"),
         common.alias("common"),
-        lists[F.col("row.lang").cast("string")].alias("listed"),
+        "listed",
     )
     covered = F.expr("aggregate(transform(places, (p, i) -> if(i = size(places) - 1, 3, least(3, places[i + 1] - p))), 0L, (a, b) -> a + b)")
     counts = F.expr("transform(listed, word -> size(filter(common, w -> w = word)))")
@@ -123,8 +134,7 @@ def shannon_distance(left: str, right: str) -> Column:
 
 def _references(rows: DataFrame) -> DataFrame:
     """The summed histograms of every language over the rows that pass the plain rules."""
-    longest = max(map(len, COMMON_WORDS.values()))
-    sizes = {"characters": 2 + len(_CHARACTER_CLASSES), "common": longest}
+    sizes = {"characters": 2 + len(_CHARACTER_CLASSES), "common": COMMON_WORDS}
     sums = [F.sum(F.get(name, F.lit(i))).alias(f"{name}_{i}") for name, size in sizes.items() for i in range(size)]
     summed = rows.where(~F.col("base_failed")).groupBy(F.col("row.lang").alias("language")).agg(*sums)
     arrays = [
@@ -137,11 +147,10 @@ def _references(rows: DataFrame) -> DataFrame:
 def judged(documents: DataFrame, columns: list[str]) -> DataFrame:
     """Each row's named columns as ``row``, its counts, ``base_failed`` and ``kept``.
 
-    ``documents`` has ``text`` and ``lang``. A null or unknown language has no list of common
-    words and is compared by characters alone, with the other documents of that language.
-    Repeated rows are judged alike; columns named like a count do no harm.
+    ``documents`` has ``text`` and ``lang``. Documents without a language are compared with each
+    other. A language without a single word is compared by characters alone. Repeated rows are judged alike; columns named like a count do no harm.
     """
-    rows = measured(documents)
+    rows = measured(documents, saved(common_words(documents), "common_words"))
     carried = F.struct(*(F.col("row")[name].alias(name) for name in dict.fromkeys([*columns, "lang"])))
     rows = saved(rows.withColumn("row", carried), "measured")
     usual = saved(_references(rows), "references")

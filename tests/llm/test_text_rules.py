@@ -45,6 +45,26 @@ def test_quality_counts_and_verdicts(spark):
     assert quality.judged(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_every_language_has_its_own_common_words(spark):
+    # Two made-up languages: in each text ten small words stand between rare ones.
+    draw = random.Random(5)
+    letters = {"xa": "abcde", None: "стуфх"}
+    small = {lang: ["".join(draw.choices(own, k=3)) for _ in range(10)] for lang, own in letters.items()}
+
+    def text(lang, k):
+        return " ".join(draw.choice(small[lang]) if n % 2 else "".join(draw.choices(letters[lang], k=9)) for n in range(k))
+
+    rows = [(i, text(lang, 400), lang) for i, lang in enumerate(["xa", None] * 30)]
+    # Of all common words this text has one only.
+    odd = " ".join("".join(draw.choices("abcde", k=9)) if n % 9 else small["xa"][0] for n in range(400))
+    rows += [(100, odd, "xa"), (101, None, "xa"), (102, "12 34", "xb"), (103, "1 2 " * 9, None)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, lang string, listed string")
+    listed = {row.language: row.listed for row in quality.common_words(docs).collect()}
+    assert set(listed) == {"xa", None} and all(set(small[lang]) <= set(words) and len(words) == 12 for lang, words in listed.items())
+    kept = {row.row.doc_id: row.kept for row in quality.judged(docs, ["doc_id"]).collect()}
+    assert {doc_id for doc_id, good in kept.items() if good} == set(range(60)) and len(kept) == len(rows)
+
+
 def test_distance_of_histograms(spark):
     row = spark.sql("select array(1L, 1L) a, array(2L, 2L) b, array(3L, 0L) c, array(0L, 5L) d, array(0L, 0L) e")
     same, apart, none = row.select(*(quality.shannon_distance(*pair) for pair in (("a", "b"), ("c", "d"), ("a", "e")))).first()
