@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from salescope.operators import recommendations
@@ -54,6 +55,19 @@ def test_lists_equal_a_plain_version(spark, sellers):
         assert scores == sorted(scores, reverse=True)
 
 
+def test_shared_users_are_counted_without_a_row_for_every_pair(monkeypatch):
+    draw = random.Random(3)
+    users = [sorted(draw.sample(range(40), draw.randrange(0, 30))) for _ in range(60)]
+    batch = pa.RecordBatch.from_arrays([pa.array([[2 * merchant + draw.randrange(2) for merchant in own] for own in users], pa.list_(pa.int32()))], ["visits"])
+    monkeypatch.setattr(recommendations, "PAIRS_AT_ONCE", 7)
+    for blocks in (1, 3):
+        dealt = list(recommendations._in_blocks(iter([batch]), blocks))
+        assert sum(map(len, dealt)) == blocks * (blocks + 1) // 2
+        links = recommendations._links_of_blocks(iter(dealt), blocks, -(-40 // blocks), 40)
+        counted = {(row["merchant"], row["near"]): row["both"] for part in links for row in part.to_pylist()}
+        assert counted == Counter((a, b) for own in users for a in own for b in own if a != b)
+
+
 def test_only_earlier_days_count(spark):
     days = {1: "1110", 2: "511", 3: "1111", 4: None, 5: "1112", 6: "0100", 7: "11a0", 8: ""}
     log = spark.createDataFrame([(1, 1, 1, seller, None, day, None if seller == 1 else 2) for seller, day in days.items()], USER_LOG)
