@@ -2,14 +2,15 @@
 
 Layout::
 
-    <store>/<number>/<delivery>/values/    item, category and day values that are new to their pair
+    <store>/<number>/<delivery>/values/    the rows of each pair, counted, and the items, categories and days new to it
     <store>/<number>/<delivery>/counts/    what the delivery adds to the counts of its pairs
     <store>/<number>/<delivery>/_APPLIED   written last; without it the delivery does not count
 
 Row counts add up. Distinct values add up too, as each value is stored by the delivery that
 brought it first. So a delivery reads the stored values but never the log, and writes only
-about its own pairs. ``<number>`` says how many deliveries were applied before: a stopped one
-resumes its finished steps only if no other has been applied since.
+about its own pairs. A pair's values are kept together in one row, so the log is shuffled once.
+``<number>`` says how many deliveries were applied before: a stopped one resumes its finished
+steps only if no other has been applied since.
 """
 
 from __future__ import annotations
@@ -18,33 +19,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions import codes
-from salescope.operators.features import PAIR_KEYS
+from salescope.operators.features import PAIR_KEYS, pair_action_count, pair_log_count
 from salescope.sources.schemas import ACTION_FEATURES, COUNT_FEATURES
 from salescope.sources.workspace import finished_copy, list_subfolders, parquet_stage, path_exists, write_marker
 
 # The log column whose distinct values each count is about.
 VALUE_COLUMNS = {"items": "item_id", "categories": "cat_id", "browse": "time_stamp"}
-_VALUE_KEYS = [*PAIR_KEYS, "count_name", "value"]
 
 
 def pair_values(log: DataFrame) -> DataFrame:
-    """The distinct values of each pair, a missing value being one of them."""
-    def written(column: str):
-        # The sign keeps missing text apart from empty text.
-        return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
-
-    values = F.array(*(F.struct(F.lit(name).alias("count_name"), written(column).alias("value")) for name, column in VALUE_COLUMNS.items()))
-    return log.select("user_id", F.col("seller_id").alias("merchant_id"), F.inline(values)).distinct()
+    """The row counts of each pair and its distinct values, a missing value being one of them."""
+    actions = zip(ACTION_FEATURES, (codes.CLICK, codes.CART, codes.PURCHASE, codes.FAVORITE))
 
+    def distinct(column: str):
+        value = F.col(column)
+        missing = F.when(F.bool_or(value.isNull()), F.array(F.lit(None)))
+        return F.concat(F.collect_set(value), F.coalesce(missing, F.array()))
 
-def added_counts(log: DataFrame, new_values: DataFrame) -> DataFrame:
-    """What log rows and the values that are new to their pairs add to each pair's counts."""
-    actions = zip(ACTION_FEATURES, (codes.CLICK, codes.CART, codes.PURCHASE, codes.FAVORITE))
-    rows = log.groupBy("user_id", F.col("seller_id").alias("merchant_id")).agg(
-        F.count(F.lit(1)).alias("logs"), *(F.count_if(codes.is_action(code)).alias(name) for name, code in actions)
+    return log.groupBy("user_id", F.col("seller_id").alias("merchant_id")).agg(
+        pair_log_count(), *(pair_action_count(code, name) for name, code in actions), *(distinct(column).alias(name) for name, column in VALUE_COLUMNS.items())
     )
-    distinct = new_values.groupBy(*PAIR_KEYS).agg(*(F.count_if(F.col("count_name") == name).alias(name) for name in VALUE_COLUMNS))
-    return rows.join(distinct, PAIR_KEYS, "left").fillna(0, list(VALUE_COLUMNS)).select(*PAIR_KEYS, *COUNT_FEATURES)
+
+
+def new_to_pairs(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """``delivered`` without the values that ``stored`` has for the same pair, in one row or several."""
+    # The stored rows are only matched with the delivery's, never dealt out or sorted for a small one.
+    matched = stored.select(*PAIR_KEYS, *VALUE_COLUMNS).join(delivered.select(*PAIR_KEYS), PAIR_KEYS, "left_semi")
+    known = matched.groupBy(*PAIR_KEYS).agg(*(F.flatten(F.collect_list(name)).alias(f"known_{name}") for name in VALUE_COLUMNS))
+    new = {name: F.array_except(name, F.coalesce(f"known_{name}", F.array())) for name in VALUE_COLUMNS}
+    return delivered.join(known, PAIR_KEYS, "left").withColumns(new).select(*delivered.columns)
+
+
+def added_counts(values: DataFrame) -> DataFrame:
+    """What a delivery adds to each pair's counts, from its row counts and the values new to the pair."""
+    return values.withColumns({name: F.size(name).cast("long") for name in VALUE_COLUMNS}).select(*PAIR_KEYS, *COUNT_FEATURES)
 
 
 class PairStatsStore:
@@ -76,12 +84,10 @@ class PairStatsStore:
             if not applied:
                 return pair_values(log)
             delivered = parquet_stage(self.spark, f"{folder}/delivered", lambda: pair_values(log))
-            # The stored values are only matched with the delivery's, never dealt out or sorted for a small one.
-            known = self._read(list(applied.values()), "values").join(delivered, _VALUE_KEYS, "left_semi")
-            return delivered.join(known, _VALUE_KEYS, "left_anti")
+            return new_to_pairs(delivered, self._read(list(applied.values()), "values"))
 
         values = parquet_stage(self.spark, f"{folder}/values", new_values)
-        parquet_stage(self.spark, f"{folder}/counts", lambda: added_counts(log, values))
+        parquet_stage(self.spark, f"{folder}/counts", lambda: added_counts(values))
         write_marker(self.spark, f"{folder}/_APPLIED")
         return True
 

@@ -159,6 +159,14 @@ def test_stored_counts_equal_a_full_rebuild_after_repeats_and_stops(spark, scrat
         assert normalize(store.read().collect()) == normalize(pair_activity_stats(seen).select(*store.read().columns).collect())
 
 
+def test_the_values_of_a_stored_pair_are_one_row(spark, scratch):
+    store = PairStatsStore(spark, f"{scratch}/store")
+    for number, name in enumerate(("base", "second")):
+        rows = spark.createDataFrame(log_rows(number + 5, 80), USER_LOG)
+        store.apply(rows, name)
+        assert spark.read.parquet(f"{scratch}/store/{number:06d}/{name}/values").count() == rows.select("user_id", "seller_id").distinct().count()
+
+
 def test_a_repeated_refresh_changes_nothing(spark, sf0001, scratch):
     first = normalize(ingest.pair_stats_refresh(spark, sf0001, out_dir=scratch).collect())
     assert normalize(ingest.pair_stats_refresh(spark, sf0001, out_dir=scratch).collect()) == first
