@@ -9,6 +9,7 @@ from itertools import combinations, groupby
 from pathlib import Path
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from salescope.operators import baskets, evaluation, ordering, segments
@@ -159,6 +160,16 @@ def test_stored_counts_equal_a_full_rebuild_after_repeats_and_stops(spark, scrat
         assert normalize(store.read().collect()) == normalize(pair_activity_stats(seen).select(*store.read().columns).collect())
 
 
+def test_positions_in_cells_keep_every_user_and_the_mean(spark):
+    draw = random.Random(5)
+    rows = [(i, draw.randrange(1, 300), draw.randrange(20), draw.randrange(1, 9), draw.randrange(1, 9)) for i in range(3000)]
+    users = spark.createDataFrame(rows, "user_id long, logs long, purchases long, merchants long, days long")
+    points = segments.positions(users).withColumn("users", F.lit(1.0))
+    cells = segments.in_cells(points).select("users", vector_to_array("position").alias("place")).collect()
+    assert sum(cell.users for cell in cells) == 3000 > len(cells)
+    assert all(abs(sum(cell.users * cell.place[i] for cell in cells)) < 1e-6 for i in range(4))
+
+
 def test_the_values_of_a_stored_pair_are_one_row(spark, scratch):
     store = PairStatsStore(spark, f"{scratch}/store")
     for number, name in enumerate(("base", "second")):
