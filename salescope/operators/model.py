@@ -174,11 +174,12 @@ def score_validation(model: PipelineModel, features: DataFrame, rows: DataFrame,
     """One score per validation row of the labelled pairs (repeated rows kept).
 
     Feature rows are scored, averaged per pair, and joined back to the labelled
-    rows, so a pair's repeated rows get equal probabilities.
+    rows, so a pair's repeated rows get equal probabilities. The join shuffles both
+    sides: a job that compares many models would send the rows to the driver for each one.
     """
     scored = score_pairs(model, features, preset)
     per_pair = scored.groupBy("user_id", "merchant_id").agg(F.avg("prob_0").alias("prob_0"), F.avg("prob").alias("prob"))
-    return rows.select("user_id", "merchant_id", "label").join(per_pair, ["user_id", "merchant_id"], "left").select(
+    return rows.select("user_id", "merchant_id", "label").join(per_pair.hint("merge"), ["user_id", "merchant_id"], "left").select(
         "user_id", "merchant_id", "label", "prob",
         (F.col("prob") > F.col("prob_0")).cast("int").alias("prediction"),
     )

@@ -144,3 +144,10 @@ def test_separate_jobs_fit_the_same_forest(spark, sf0001):
     assert {r["line_no"]: r["prob_1"] for r in vectors} == scores
     assert all(abs(r["prob_0"] + r["prob_1"] - 1.0) < 1e-9 for r in vectors)
     assert all(r["prediction"] == int(r["prob_1"] > r["prob_0"]) for r in vectors)
+
+
+def test_validation_rows_are_matched_without_the_driver(spark):
+    rows = spark.createDataFrame([(i, i % 3, i % 2, i % 7, 1, 1, i % 2) for i in range(40)], "user_id long, merchant_id long, label int, logs long, items long, categories long, purchase long")
+    scored = ml.score_validation(ml.fit(rows, ml.naive_bayes()), rows, rows)
+    assert scored.count() == scored.where("prob IS NOT NULL").count() == 40
+    assert "BroadcastExchange" not in scored._jdf.queryExecution().executedPlan().toString()
