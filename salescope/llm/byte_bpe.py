@@ -12,12 +12,14 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,18 +33,16 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-# Encoded words that a worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 600_000
 
-_TO_CHARACTERS = {byte: 0x100 + byte for byte in range(256)}
+# Byte b stands for the character 0x100 + b.
+_FIRST_CHARACTER = 0x100
+_TO_CHARACTERS = {byte: _FIRST_CHARACTER + byte for byte in range(256)}
 _TO_BYTES = {character: byte for byte, character in _TO_CHARACTERS.items()}
 _LOOSE_SPACE = regex.compile(r" (?:\s|$)")
-# Parts are joined by byte FF, which no UTF-8 text has. It becomes a character that is in no
-# piece, so nothing merges across it and its id is the unknown one.
-_CUT = "\udcff"
-_SEPARATED = _TO_CHARACTERS | {0xFF: 0x300}
-_WORDS_PER_CALL = 200
-_CHARACTERS_PER_ROUND = 1_000_000
+# No UTF-8 text has this byte, so it can mark where a text is cut.
+_CUT = b"\xff"
+_CUT_CHARACTER = chr(_TO_CHARACTERS[0xFF])
+_CHARACTERS_PER_ROUND = 16_000_000
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
 
 
@@ -73,6 +73,12 @@ def _field(number: int, value: int | float | bytes) -> bytes:
     return _varint(number << 3) + _varint(value)
 
 
+def _lists(rows: list[list], kind: pa.DataType) -> pa.ListArray:
+    """An Arrow array of lists, from lists of values."""
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(chain.from_iterable(rows), kind))
+
+
 def build_model(ranks: dict[bytes, int]) -> bytes:
     """The sentencepiece model of a vocabulary whose ranks run from 0 without gaps."""
     pieces = sorted(ranks, key=ranks.__getitem__)
@@ -96,56 +102,47 @@ class ByteBpe:
 
     def __init__(self, model: bytes):
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = self._pieces.get_piece_size() - 1
-        texts = [self._pieces.id_to_piece(i) for i in range(size)]
-        self._bytes = [text.translate(_TO_BYTES).encode("latin-1") for text in texts]
+        texts = [self._pieces.id_to_piece(i) for i in range(self._pieces.get_piece_size() - 1)]
+        self._bytes = pa.array([text.translate(_TO_BYTES).encode("latin-1") for text in texts], pa.binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._known = {" ": b""}
         if any(ids != [i] for i, ids in enumerate(self._pieces.encode(texts, num_threads=1))):
             raise ValueError("the vocabulary has pieces that no merges build")
 
-    def _encode_parts(self, words: list[list[str]]) -> Iterator[bytes]:
-        """The ids of words that the split pattern has cut into the given parts."""
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            joined = _CUT.join([_CUT.join(parts) for parts in some]).encode(errors="surrogateescape")
-            characters = joined.decode("latin-1").translate(_SEPARATED)
-            ids = np.array(self._pieces.encode(characters, num_threads=1), "<u4")
-            known = ids != len(self._bytes)
-            ends = np.append(np.cumsum(known)[~known], known.sum())[np.cumsum([len(parts) for parts in some]) - 1] * 4
-            data = ids[known].tobytes()
-            yield from (data[begin:end] for begin, end in zip([0, *ends.tolist()], ends.tolist()))
-
-    def _learn(self, words: list[str]) -> None:
-        split = []
-        for word in words:
-            # Words follow a space, but for the first of a text, which is kept with one before it.
-            word = word[1:] if word[0] == " " else f" {word}"
-            letters = word.rstrip(".,")
-            if not letters[1:].isalpha() or not letters[0] == " ":
-                split.append(self._split(word))
-            else:
-                split.append([letters, word[len(letters) :]] if len(letters) < len(word) else [letters])
-        self._known.update(zip(words, self._encode_parts(split)))
+    def _cut(self, text: str) -> bytes:
+        """The UTF-8 bytes of a text with ``_CUT`` at places where the pattern splits it.
+
+        The pattern always splits before a space that no white space follows. So texts where
+        each space is one are cut there only, and the pattern is left to their different words.
+        """
+        if _LOOSE_SPACE.search(text):
+            return _CUT.join([part.encode() for part in self._split(text)])
+        return text.encode().replace(b" ", _CUT + b" ")
+
+    def _part_ids(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of each part."""
+        if not len(parts):
+            return pa.array([], pa.list_(pa.uint32()))
+        joined = np.frombuffer(_CUT.join(parts.cast(pa.binary()).to_pylist()), np.uint8)
+        characters = (joined.astype("<u2") + _FIRST_CHARACTER).tobytes().decode("utf-16-le")
+        return _lists(self._pieces.encode(characters.split(_CUT_CHARACTER), num_threads=1), pa.uint32())
 
     def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        words = [[] if _LOOSE_SPACE.search(text) else text.split(" ") for text in texts]
-        for cut in filter(None, words):
-            cut[0] = f" {cut[0]}"
-        new = set(filterfalse(self._known.__contains__, chain.from_iterable(words)))
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known = {" ": b""}
-            new = set(chain.from_iterable(words)) - {" "}
-        self._learn(list(new))
-        for text, cut in zip(texts, words):
-            yield b"".join(map(self._known.__getitem__, cut) if cut else self._encode_parts([self._split(text)]))
+        """Every different word is split once, and every different part of these is encoded once."""
+        words = pc.split_pattern(pa.array(map(self._cut, texts), pa.binary()), pattern=_CUT)
+        places = words.flatten().dictionary_encode()
+        different = places.dictionary.cast(pa.string()).to_pylist()
+        split = _lists([[word] if word.lstrip(" ").isalpha() else self._split(word) for word in different], pa.string())
+        parts = split.values.dictionary_encode()
+        ids = self._part_ids(parts.dictionary).take(parts.indices)
+        word_ids = pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values).take(places.indices)
+        ends = word_ids.offsets.take(words.offsets).to_pylist()
+        data = word_ids.values.to_numpy()
+        yield from (data[begin:end].astype("<u4").tobytes() for begin, end in pairwise(ends))
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers.
 
-        The pattern always cuts before a space that no white space follows. So texts where
-        each space is one are cut there first, and what follows a space is encoded once and
-        then looked up. Texts are taken a few at a time, to encode their new words together.
+        Texts are taken some megabytes at a time, to encode the words they share only once.
         """
         some, size = [], 0
         for text in texts:
@@ -156,8 +153,14 @@ class ByteBpe:
                 some, size = [], 0
         yield from self._encode_some(some)
 
+    def decode_all(self, rows: Sequence[bytes]) -> list[bytes]:
+        """The bytes that the token ids of each row stand for."""
+        offsets = np.cumsum([0, *map(len, rows)]) // 4
+        tokens = self._bytes.take(pa.array(np.frombuffer(b"".join(rows), "<u4")))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), tokens), b"").to_pylist()
+
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return self.decode_all([ids])[0]
 
 
 @lru_cache(maxsize=2)
@@ -187,7 +190,7 @@ def decoded_bytes(spark: SparkSession, ids: str | Column, vocabulary: str | None
 
     @F.pandas_udf("binary")
     def decode(tokens: pd.Series) -> pd.Series:
-        return tokens.map(tokenizer(model.value).decode)
+        return pd.Series(tokenizer(model.value).decode_all(tokens), tokens.index, object)
 
     return decode(ids)
 

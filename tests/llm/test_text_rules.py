@@ -28,6 +28,23 @@ def test_token_ids_equal_byte_pair_encoding_by_rank(spark):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest() and row.n_tokens == len(row.ids) // 4
 
 
+def test_words_that_texts_share_are_encoded_once():
+    coder = byte_bpe.ByteBpe(byte_bpe.build_model(byte_bpe.read_ranks(byte_bpe.vocabulary_path())))
+    model, given = coder._pieces, []
+
+    class Counted:
+        def encode(self, texts, **options):
+            given.extend([texts] if isinstance(texts, str) else texts)
+            return model.encode(texts, **options)
+
+    coder._pieces = Counted()
+    # Two spaces in a row, punctuation and other neighbours don't make a word new.
+    texts = [f"{first}  shared words, shared words. {last}" for first in ("one", "two") for last in ("words", "shared")] * 50
+    ids = list(coder.encode(texts))
+    assert coder.decode_all(ids) == [text.encode() for text in texts]
+    assert sum(map(len, given)) <= len("one two  shared words,.")
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [(i, prose(i, 120)) for i in range(30)]
     repeated = "\n".join(["one two three four"] * 20)
