@@ -12,28 +12,40 @@ from salescope.sources.schemas import ACTION_FEATURES, COUNT_FEATURES
 _DISTINCT = {"items": "item_id", "categories": "cat_id", "browse": "day"}
 
 
+def _dated(log: DataFrame) -> DataFrame:
+    """The log rows whose day has a month, with ``day`` and ``month``."""
+    day = codes.full_day()
+    return log.where(day.rlike(r"^(0[1-9]|1[0-2])[0-9]{2}\z")).withColumn("day", day).withColumn("month", F.substring("day", 1, 2).cast("int"))
+
+
+def latest_month(log: DataFrame) -> int | None:
+    """The last month with a log row, found among the different days."""
+    return _dated(log.select("time_stamp").distinct()).agg(F.max("month")).first()[0]
+
+
 def monthly_activity(log: DataFrame) -> DataFrame:
-    """Counts and distinct values per month, user and merchant; rows whose day has no month are left out.
+    """Counts and distinct values per month, of every user and merchant with a purchase; rows whose day has no month are left out.
 
-    A very busy pair reaches the shuffle as one record per task and month.
+    The other pairs, by far the most, are dropped before their values are collected.
     """
-    day = codes.full_day()
-    dated = log.where(day.rlike(r"^(0[1-9]|1[0-2])[0-9]{2}\z")).withColumn("day", day)
+    dated = _dated(log)
+    buyers = dated.where(codes.is_action(codes.PURCHASE)).select(F.col("user_id").alias("_buyer"), F.col("seller_id").alias("_seller")).distinct()
+    bought = F.col("user_id").eqNullSafe(F.col("_buyer")) & F.col("seller_id").eqNullSafe(F.col("_seller"))
+    dated = dated.join(buyers, bought, "left_semi")
     actions = zip(ACTION_FEATURES, (codes.CLICK, codes.CART, codes.PURCHASE, codes.FAVORITE))
-    return dated.groupBy(F.substring("day", 1, 2).cast("int").alias("month"), "user_id", F.col("seller_id").alias("merchant_id")).agg(
+    return dated.groupBy("month", "user_id", F.col("seller_id").alias("merchant_id")).agg(
         pair_log_count(), *(pair_action_count(code, name) for name, code in actions),
         # Within a struct a missing value counts like any other.
         *(F.collect_set(F.struct(column)).alias(name) for name, column in _DISTINCT.items()),
     )
 
 
-def monthly_pairs(monthly: DataFrame) -> DataFrame:
+def monthly_pairs(monthly: DataFrame, latest: int | None) -> DataFrame:
     """Each month's buyers with their history up to its end; ``label`` is 1 if they buy again the next month.
 
-    ``monthly`` is the result of :func:`monthly_activity`. Its latest month gives no rows, as
+    ``monthly`` is the result of :func:`monthly_activity`. The ``latest`` month of the log gives no rows, as
     nothing is known of the one after it. A pair has at most twelve months to look back on.
     """
-    latest = monthly.agg(F.max("month")).first()[0]
     pair = Window.partitionBy(*PAIR_KEYS).orderBy("month")
     so_far = pair.rowsBetween(Window.unboundedPreceding, 0)
     again = (F.lead("month").over(pair) == F.col("month") + 1) & (F.lead("purchase").over(pair) > 0)

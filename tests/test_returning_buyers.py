@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from salescope.operators import competitors, evaluation, gender
+from salescope.operators import competitors, evaluation, gender, history
 from salescope.plans import customers, models
 from salescope.plans.quality import PARSE_LOG_LINES_SQL
 from salescope.sources import tables
@@ -89,3 +89,13 @@ def test_genders_from_separate_and_from_shared_categories(spark, sf001):
         F.avg("known_gender").alias("ones"), F.avg((F.col("known_gender") == F.col("predicted_gender")).cast("double")).alias("right")
     ).first()
     assert known.right >= max(known.ones, 1 - known.ones) - 0.03
+
+
+def test_histories_are_collected_of_buying_pairs_only(spark):
+    # Made-up log rows: user 1 only looks at seller 7 and buys from 8; the last month has no purchase.
+    rows = [(1, 10, 5, 7, 3, "0601", 0), (1, 11, 5, 8, 3, "0602", 0), (1, 11, 5, 8, 3, "0703", 2), (2, 12, 5, 8, 3, "0804", 0)]
+    log = spark.createDataFrame(rows, "user_id long, item_id long, cat_id long, seller_id long, brand_id long, time_stamp string, action_type int")
+    monthly = history.monthly_activity(log)
+    assert {(r.month, r.user_id, r.merchant_id) for r in monthly.collect()} == {(6, 1, 8), (7, 1, 8)}
+    bought = history.monthly_pairs(monthly, history.latest_month(log)).collect()
+    assert [(r.month, r.user_id, r.merchant_id, r.label, r.logs, r.items, r.purchase) for r in bought] == [(7, 1, 8, 0, 2, 1, 1)]
