@@ -27,6 +27,8 @@ PRESETS = {
 
 DEFAULT_SEED = 42
 NUM_TREES = 250
+# Beyond this number of training rows, a forest draws equal ones together.
+FOREST_ROWS = 100_000
 
 _FILL = {name: 0 for name in COUNT_FEATURES} | {"age_range": codes.UNKNOWN_AGE, "gender": codes.UNKNOWN_GENDER}
 
@@ -134,8 +136,34 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(parallelism, "user_id", "merchant_id")
 
 
+def equal_rows_together(train: DataFrame, preset: str = "core") -> DataFrame:
+    """The training rows of a forest; very many are put together where label and features are equal.
+
+    A forest keeps two numbers per row and tree, so its memory and time grow with the rows, but
+    history counts have few different values. Each row of the result stands for an equal share
+    of the rows like it, about total / ``FOREST_ROWS``, and ``weight`` says for how many. So
+    every row still counts, and the trees draw from about ``FOREST_ROWS`` such shares.
+    """
+    if "weight" in train.columns:
+        return train
+    total = train.count()
+    if total <= FOREST_ROWS:
+        return train
+    columns = ["label", *preset_columns(preset)]
+    counts = fill_feature_nulls(train, preset_columns(preset)).groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    shares = F.ceil(F.col("n") * FOREST_ROWS / total)
+    rows = counts.select(*columns, (F.col("n") / shares).alias("weight"), F.explode(F.sequence(F.lit(1).cast("long"), shares)).alias("share"))
+    # The same rows in the same places make the same forest.
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(parallelism, *columns, "share").sortWithinPartitions(*columns, "share").drop("share")
+
+
 def fit(train: DataFrame, classifier, preset: str = "core") -> PipelineModel:
     """Fits ``[fill, assemble, classifier]`` on the training rows (label cast to double)."""
+    if isinstance(classifier, RandomForestClassifier):
+        train = equal_rows_together(train, preset)
+        if "weight" in train.columns:
+            classifier = classifier.copy({classifier.weightCol: "weight"})
     data = fill_feature_nulls(spread(train), preset_columns(preset)).withColumn("label", F.col("label").cast("double"))
     return Pipeline(stages=[assembler(preset), classifier]).fit(data)
 

@@ -168,9 +168,12 @@ def _month_scores(rows: DataFrame, month: int, seed: int) -> DataFrame:
         # Only one answer has been seen so far.
         scored = scored.withColumn("prob", F.lit(float(classes[0])))
     else:
-        # Rows are dealt and ordered by their keys, so later months of the log cannot change the fit.
-        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        train = earlier.repartition(parts, "user_id", "merchant_id").sortWithinPartitions("month", "user_id", "merchant_id").persist(StorageLevel.MEMORY_AND_DISK)
+        train = ml.equal_rows_together(earlier)
+        if train is earlier:
+            # Rows are dealt and ordered by their keys, so later months of the log cannot change the fit.
+            parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            train = earlier.repartition(parts, "user_id", "merchant_id").sortWithinPartitions("month", "user_id", "merchant_id")
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             scored = ml.score_pairs(ml.fit(train, ml.random_forest(seed=seed)), scored)
         finally:

@@ -62,6 +62,24 @@ def test_classifiers_learn_a_planted_signal(spark, name):
     assert auc >= 0.75
 
 
+def test_forest_takes_many_equal_rows_together(spark, monkeypatch):
+    monkeypatch.setattr(ml, "FOREST_ROWS", 300)
+    df = planted(spark, 400).crossJoin(spark.range(20).select())
+    together = ml.equal_rows_together(df)
+    columns = ["label", *ml.preset_columns("core")]
+    weights = {tuple(r)[:-1]: r["n"] for r in together.groupBy(*columns).agg(F.sum("weight").alias("n")).collect()}
+    counts = {tuple(r)[:-1]: r["count"] for r in df.groupBy(*columns).count().collect()}
+    assert weights == pytest.approx(counts)
+    assert together.count() <= 300 + len(counts)
+    seen = []
+    fit = ml.RandomForestClassifier._fit
+    monkeypatch.setattr(ml.RandomForestClassifier, "_fit", lambda self, rows: seen.append(rows.count()) or fit(self, rows))
+    scored = ml.score_pairs(ml.fit(df, ml.random_forest(num_trees=20)), df)
+    assert seen == [together.count()]
+    means = {r["label"]: r["p"] for r in scored.groupBy("label").agg(F.avg("prob").alias("p")).collect()}
+    assert means[1] > means[0] + 0.5
+
+
 def test_forest_importances_sum_to_one(spark):
     fitted = ml.fit(planted(spark), ml.random_forest(num_trees=20), "core")
     imps = ml.feature_importances(fitted, "core")
